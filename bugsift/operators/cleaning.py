@@ -25,6 +25,12 @@ DICTIONARY = "dictionary"
 STOP = "stop"
 
 
+def load_word_lists(words: DataFrame, list_name: str | None = None) -> DataFrame:
+    """Distinct (list, word) pairs exactly as stored, optionally for one list only."""
+    chosen = words if list_name is None else words.where(F.col("list") == list_name)
+    return chosen.select("list", "word").distinct()
+
+
 def word_list(words: DataFrame, name: str) -> DataFrame:
     """Distinct entries of one list, exactly as stored (no trimming, no case change)."""
     return words.where(F.col("list") == name).select("word").distinct()

@@ -14,6 +14,11 @@ from bugsift.operators import vocabulary as V
 from bugsift.sources import tables
 
 
+def load_word_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dictionary and stop-word lists as distinct words, exactly as written."""
+    return C.load_word_lists(tables.word_lists(spark, tables_dir))
+
+
 def resolved_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report headers whose status is exactly RESOLVED."""
     return A.resolved_reports(tables.reports(spark, tables_dir))
