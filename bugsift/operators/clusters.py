@@ -66,7 +66,9 @@ def standin_centres(points: DataFrame, k: int = DEFAULT_K) -> list[tuple[float,
 
 
 def squared_distances(centres: list[tuple[float, float]]) -> F.Column:
-    return F.array(*[(F.col("x") - F.lit(cx)) ** 2 + (F.col("y") - F.lit(cy)) ** 2 for cx, cy in centres])
+    dx = [F.col("x") - F.lit(cx) for cx, _ in centres]
+    dy = [F.col("y") - F.lit(cy) for _, cy in centres]
+    return F.array(*[a * a + b * b for a, b in zip(dx, dy)])
 
 
 def assign_clusters(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:

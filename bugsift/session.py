@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` from the session and registers it with the
-    SparkContext, so ``DataFrame.checkpoint()`` writes there.
+    SparkContext, so ``DataFrame.checkpoint()`` writes there. Only a session
+    with a ``local[...]`` master may leave it unset; it then gets a folder on
+    this machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -26,9 +29,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
+            )
+        # In local mode every executor runs on this machine, so a local folder is shared.
+        root = tempfile.mkdtemp(prefix="bugsift-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     sc.setCheckpointDir(root)
     return (sc.getCheckpointDir() or root).rstrip("/")
 
