@@ -121,14 +121,19 @@ def model_table(model: NaiveBayesModel) -> DataFrame:
 
 
 def predict(
-    frequencies: DataFrame, documents: DataFrame, model: NaiveBayesModel, keys: tuple[str, ...] = ("id",)
+    frequencies: DataFrame,
+    documents: DataFrame,
+    model: NaiveBayesModel,
+    keys: tuple[str, ...] = ("id",),
+    classes: list[tuple[int, float, float]] | None = None,
 ) -> DataFrame:
     """Most probable cluster for each document (keys...), ties to the smaller cluster number.
 
     ``frequencies`` holds (keys..., term, tf); ``documents`` lists every
     document to score (keys...), including those without known terms.
+    ``classes`` may carry ``model.class_rows()`` when the model is reused.
     """
-    classes = model.class_rows()
+    classes = classes if classes is not None else model.class_rows()
     if not classes:
         return documents.select(*keys, F.lit(None).cast("int").alias("prediction"))
     known = frequencies.join(small_side(model.vocabulary), "term", "left_semi")

@@ -16,13 +16,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bugsift.functions.json_fields import (
+    JSON_STRING,
+    is_integer,
+    json_type,
+    member,
+    optional_integer,
+    optional_string,
+    with_parsed,
+)
 from bugsift.operators.attributes import ATTRIBUTES, HEADER_COLUMNS
 
 REPORTS_FILE = "reports.json"
 
-# schema_of_variant names a JSON null value VOID.
-JSON_NULL = "VOID"
-
 
 @dataclass
 class Ingested:
@@ -30,38 +36,9 @@ class Ingested:
     quarantine: DataFrame
 
 
-def _json_type(member: str) -> Column:
-    """JSON type of a top-level member: 'BIGINT', 'STRING', 'VOID' (a JSON null), ... or null when absent."""
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{member}'))")
-
-
-def _is_integer(member: str) -> Column:
-    return _json_type(member) == "BIGINT"
-
-
-def _optional_integer(member: str) -> Column:
-    t = _json_type(member)
-    return t.isNull() | t.isin(JSON_NULL, "BIGINT")
-
-
-def _optional_string(member: str) -> Column:
-    t = _json_type(member)
-    return t.isNull() | t.isin(JSON_NULL, "STRING")
-
-
-def _get(member: str, sql_type: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '$.{member}', '{sql_type}')")
-
-
 def _parsed(lines: DataFrame) -> DataFrame:
     """Non-blank lines with ``_v`` (the parsed variant) and ``_object`` (one JSON object, nothing after it)."""
-    nonblank = lines.where(~F.col("line").rlike(r"\A\s*\z"))
-    return nonblank.withColumn("_v", F.expr("try_parse_json(line)")).withColumn(
-        "_object",
-        F.col("_v").isNotNull()
-        & F.expr("schema_of_variant(_v)").startswith("OBJECT")
-        & F.col("line").rlike(r"\}\s*\z"),
-    )
+    return with_parsed(lines.where(~F.col("line").rlike(r"\A\s*\z")), "line")
 
 
 def file_base(file: Column) -> Column:
@@ -83,21 +60,21 @@ def ingest_reports(lines: DataFrame) -> Ingested:
     parsed = _parsed(header_lines(lines).select("file", "line_no", "line"))
     valid = (
         F.col("_object")
-        & _is_integer("id")
-        & _optional_integer("opening")
-        & _optional_string("reporter")
-        & _optional_string("current_status")
-        & _optional_string("current_resolution")
+        & is_integer("id")
+        & optional_integer("opening")
+        & optional_string("reporter")
+        & optional_string("current_status")
+        & optional_string("current_resolution")
     )
     flagged = parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
     rows = flagged.where("_valid").select(
         "file",
         "line_no",
-        _get("id", "bigint").alias("id"),
-        _get("opening", "bigint").alias("opening"),
-        _get("reporter", "string").alias("reporter"),
-        _get("current_status", "string").alias("current_status"),
-        _get("current_resolution", "string").alias("current_resolution"),
+        member("id", "bigint").alias("id"),
+        member("opening", "bigint").alias("opening"),
+        member("reporter", "string").alias("reporter"),
+        member("current_status", "string").alias("current_status"),
+        member("current_resolution", "string").alias("current_resolution"),
     )
     return Ingested(rows, flagged.where(~F.col("_valid")).select("file", "line_no", "line"))
 
@@ -114,18 +91,18 @@ def ingest_history(lines: DataFrame, attributes: tuple[str, ...] = ATTRIBUTES) -
     parsed = _parsed(logs)
     valid = (
         F.col("_object")
-        & _is_integer("id")
-        & _optional_integer("when")
-        & _optional_string("what")
-        & _optional_string("who")
+        & is_integer("id")
+        & optional_integer("when")
+        & optional_string("what")
+        & optional_string("who")
     )
     flagged = parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
     rows = flagged.where("_valid").select(
         "attribute",
-        _get("id", "bigint").alias("id"),
-        _get("when", "bigint").alias("changed_at"),
-        _get("what", "string").alias("what"),
-        _get("who", "string").alias("who"),
+        member("id", "bigint").alias("id"),
+        member("when", "bigint").alias("changed_at"),
+        member("what", "string").alias("what"),
+        member("who", "string").alias("who"),
         "file",
         "line_no",
     )
@@ -134,10 +111,10 @@ def ingest_history(lines: DataFrame, attributes: tuple[str, ...] = ATTRIBUTES) -
 
 def _lenient_bigint(member: str) -> Column:
     """A JSON integer, or a string of an optional sign and digits with surrounding blanks, within bigint."""
-    t = _json_type(member)
-    digits = F.regexp_extract(_get(member, "string"), r"\A\s*([+-]?[0-9]+)\s*\z", 1)
-    return F.when(t == "BIGINT", _get(member, "bigint")).when(
-        (t == "STRING") & (digits != ""), digits.try_cast("bigint")
+    t = json_type(member)
+    digits = F.regexp_extract(member(member, "string"), r"\A\s*([+-]?[0-9]+)\s*\z", 1)
+    return F.when(t == "BIGINT", member(member, "bigint")).when(
+        (t == JSON_STRING) & (digits != ""), digits.try_cast("bigint")
     )
 
 
@@ -154,7 +131,7 @@ def ingest_reports_inferred(lines: DataFrame) -> DataFrame:
         "line_no",
         _lenient_bigint("id").alias("id"),
         _lenient_bigint("opening").alias("opening"),
-        *[F.when(_json_type(c) == "STRING", _get(c, "string")).alias(c) for c in HEADER_COLUMNS[2:]],
+        *[F.when(json_type(c) == JSON_STRING, member(c, "string")).alias(c) for c in HEADER_COLUMNS[2:]],
     )
     return rows.where(F.col("id").isNotNull())
 
