@@ -40,13 +40,16 @@ def document_frequencies(corpus: DataFrame) -> DataFrame:
     return corpus_tokens(corpus).select("id", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
-def frequent_terms(corpus: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
+def frequent_terms(
+    corpus: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT, n_docs: int | None = None
+) -> DataFrame:
     """Every term in some frequent itemset, found without mining: document frequency >= m.
 
     A term is in a frequent set exactly when the single-term set is frequent,
-    so this equals the union of the items of ``frequent_itemsets``.
+    so this equals the union of the items of ``frequent_itemsets``. ``n_docs``
+    may carry the number of corpus rows when it is already known.
     """
-    n_docs = corpus.count()
+    n_docs = corpus.count() if n_docs is None else n_docs
     m = min_count(n_docs, min_support)
     return document_frequencies(corpus).where(F.col("df") >= m).select(
         "term", F.col("df").cast("long").alias("df")

@@ -113,7 +113,7 @@ class ReportModel:
 
     @cached_property
     def frequent(self) -> DataFrame:
-        return P.frequent_terms(self.corpus, self.min_support)
+        return P.frequent_terms(self.corpus, self.min_support, self.n_docs)
 
     # ratings and categories
     @cached_property

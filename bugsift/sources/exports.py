@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugsift.functions.json_fields import (
+    JSON_INTEGER,
     JSON_STRING,
     is_integer,
     json_type,
@@ -109,11 +110,11 @@ def ingest_history(lines: DataFrame, attributes: tuple[str, ...] = ATTRIBUTES) -
     return Ingested(rows, flagged.where(~F.col("_valid")).select("attribute", "file", "line_no", "line"))
 
 
-def _lenient_bigint(member: str) -> Column:
+def _lenient_bigint(name: str) -> Column:
     """A JSON integer, or a string of an optional sign and digits with surrounding blanks, within bigint."""
-    t = json_type(member)
-    digits = F.regexp_extract(member(member, "string"), r"\A\s*([+-]?[0-9]+)\s*\z", 1)
-    return F.when(t == "BIGINT", member(member, "bigint")).when(
+    t = json_type(name)
+    digits = F.regexp_extract(member(name, "string"), r"\A\s*([+-]?[0-9]+)\s*\z", 1)
+    return F.when(t == JSON_INTEGER, member(name, "bigint")).when(
         (t == JSON_STRING) & (digits != ""), digits.try_cast("bigint")
     )
 
