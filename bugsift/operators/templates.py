@@ -9,8 +9,9 @@ Two measures compare a line with a template:
 * ``cosine``: bag-of-words cosine similarity of exact word counts.
 
 Both are joins, never a product of all lines with all templates: the
-positional measure joins on (word count, position), the cosine on the word
-itself, so only pairs that share a length or a word meet.
+positional measure joins each line to the (broadcast) templates of the same
+word count and works on the two hash arrays in place, the cosine joins on
+the word itself, so only pairs that share a length or a word meet.
 """
 
 from __future__ import annotations
@@ -50,50 +51,52 @@ def hash_lines(lines: DataFrame, templates: DataFrame) -> DataFrame:
     return line_words(lines, "line").unionByName(line_words(templates, "template", "template_id"))
 
 
-def _sized(words: DataFrame) -> DataFrame:
-    """Add each line's word count."""
-    counts = words.groupBy("id").agg(F.count(F.lit(1)).alias("n_words"))
-    return words.join(counts, "id")
+def hashed(lines: DataFrame, id_col: str = "id") -> DataFrame:
+    """(id, n_words, hashes, sq): the word hashes of each line in order and their exact sum of squares."""
+    words = lines.select(F.col(id_col).cast("long").alias("id"), space_words(F.col("line")).alias("_w"))
+    hashes = words.select("id", F.size("_w").alias("n_words"), F.transform("_w", word_hash).alias("hashes"))
+    return hashes.withColumn(
+        "sq",
+        F.aggregate(
+            "hashes",
+            F.lit(0).cast(EXACT),
+            lambda acc, h: (acc + h.cast(EXACT) * h.cast(EXACT)).cast(EXACT),
+        ),
+    )
 
 
-def pair_products(lines: DataFrame, templates: DataFrame) -> DataFrame:
-    """Exact position-wise dot product of word hashes for line/template pairs of equal word count."""
-    lw = _sized(line_words(lines, "line").select("id", "pos", "hash"))
-    tw = _sized(line_words(templates, "template", "template_id").select("id", "pos", "hash"))
-    tw = tw.select(F.col("id").alias("template_id"), "pos", F.col("hash").alias("t_hash"), "n_words")
-    pairs = lw.join(small_side(tw), ["n_words", "pos"])
-    return pairs.groupBy("id", "template_id").agg(
-        F.sum(F.col("hash").cast(EXACT) * F.col("t_hash").cast(EXACT)).cast(EXACT).alias("dot")
+def _equal_length_pairs(lines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Every line joined to the templates with the same (non-zero) word count; templates are broadcast."""
+    lh = hashed(lines).where(F.col("n_words") > 0)
+    th = hashed(templates, "template_id").select(
+        F.col("id").alias("template_id"), "n_words", F.col("hashes").alias("t_hashes"), F.col("sq").alias("t_sq")
     )
+    return lh.join(small_side(th), "n_words")
 
 
-def _square_sums(words: DataFrame) -> DataFrame:
-    return words.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_words"),
-        F.sum(F.col("hash").cast(EXACT) * F.col("hash").cast(EXACT)).alias("sq"),
-    )
+def _dot(pairs: DataFrame) -> F.Column:
+    products = F.zip_with("hashes", "t_hashes", lambda a, b: a.cast(EXACT) * b.cast(EXACT))
+    return F.aggregate(products, F.lit(0).cast(EXACT), lambda acc, x: (acc + x).cast(EXACT))
+
+
+def pair_products(lines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Exact position-wise dot product of word hashes for line/template pairs of equal word count."""
+    pairs = _equal_length_pairs(lines, templates)
+    return pairs.select("id", "template_id", _dot(pairs).alias("dot"))
 
 
 def pair_norms(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """Joint norm sqrt(sum of squared line hashes + sum of squared template hashes) per equal-length pair."""
-    ls = _square_sums(line_words(lines, "line"))
-    ts = _square_sums(line_words(templates, "template", "template_id")).select(
-        F.col("id").alias("template_id"), "n_words", F.col("sq").alias("t_sq")
-    )
-    pairs = ls.join(small_side(ts), "n_words")
-    return pairs.select(
-        "id", "template_id", F.sqrt((F.col("sq") + F.col("t_sq")).cast("double")).alias("norm")
-    )
+    pairs = _equal_length_pairs(lines, templates)
+    return pairs.select("id", "template_id", F.sqrt((F.col("sq") + F.col("t_sq")).cast("double")).alias("norm"))
 
 
 def match_positional(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """dot / norm for each equal-length pair; null when the norm is 0."""
-    dots = pair_products(lines, templates)
-    norms = pair_norms(lines, templates)
-    return dots.join(norms, ["id", "template_id"]).select(
-        "id",
-        "template_id",
-        F.try_divide(F.col("dot").cast("double"), F.col("norm")).alias("similarity"),
+    pairs = _equal_length_pairs(lines, templates)
+    norm = F.sqrt((F.col("sq") + F.col("t_sq")).cast("double"))
+    return pairs.select(
+        "id", "template_id", F.try_divide(_dot(pairs).cast("double"), norm).alias("similarity")
     )
 
 
