@@ -37,6 +37,12 @@ class NaiveBayesModel:
     vocabulary_size: int
     smoothing: float = SMOOTHING
 
+    def vocabulary_side(self) -> DataFrame:
+        """The vocabulary, broadcast-hinted when its size is proven small; decided once per model."""
+        if "_vocabulary_side" not in self.__dict__:
+            self.__dict__["_vocabulary_side"] = small_side(self.vocabulary)
+        return self.__dict__["_vocabulary_side"]
+
     def class_rows(self) -> list[tuple[int, float, float]]:
         """(cluster, log_prior, log_norm) for every cluster: the small, dense part of the model."""
         rows = self.classes.orderBy("cluster").collect()
@@ -136,7 +142,7 @@ def predict(
     classes = classes if classes is not None else model.class_rows()
     if not classes:
         return documents.select(*keys, F.lit(None).cast("int").alias("prediction"))
-    known = frequencies.join(small_side(model.vocabulary), "term", "left_semi")
+    known = frequencies.join(model.vocabulary_side(), "term", "left_semi")
     seen = known.join(model.weights, "term").groupBy(*keys, "cluster").agg(
         F.sum(F.col("tf") * F.col("log_gain")).alias("_s")
     )
