@@ -2,9 +2,10 @@
 
 ``ReportModel`` builds each step once per run and hands it to the later
 ones: attributes -> corpus -> vocabulary -> term scores -> topic terms and
-frequent terms -> report points -> clusters. The corpus, which every later
-step reads, is checkpointed to the shared checkpoint folder so that a lost
-executor does not re-run the cleaning and the later jobs read a fixed input.
+frequent terms -> report points -> clusters. The attached attribute values,
+the corpus and the points, which several later steps read, are checkpointed
+to the shared checkpoint folder: the change log is aggregated once, a lost
+executor does not re-run the cleaning, and later jobs read a fixed input.
 """
 
 from __future__ import annotations
@@ -57,7 +58,10 @@ class ReportModel:
     # attributes and text
     @cached_property
     def attached(self) -> DataFrame:
-        return A.attach_attributes(self.reports, self.history)
+        # Read by the corpus, the term rules, the ratings and the category lookups: checkpointing
+        # it once means the change log, the largest table, is aggregated once per run.
+        attached = A.attach_attributes(self.reports, self.history)
+        return durable(attached) if self.persist else attached
 
     @cached_property
     def corpus(self) -> DataFrame:
