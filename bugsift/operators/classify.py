@@ -43,6 +43,12 @@ class NaiveBayesModel:
             self.__dict__["_vocabulary_side"] = small_side(self.vocabulary)
         return self.__dict__["_vocabulary_side"]
 
+    def weights_side(self) -> DataFrame:
+        """The (term, cluster) weights, broadcast-hinted when their size is proven small; decided once."""
+        if "_weights_side" not in self.__dict__:
+            self.__dict__["_weights_side"] = small_side(self.weights)
+        return self.__dict__["_weights_side"]
+
     def class_rows(self) -> list[tuple[int, float, float]]:
         """(cluster, log_prior, log_norm) for every cluster: the small, dense part of the model."""
         rows = self.classes.orderBy("cluster").collect()
@@ -143,7 +149,7 @@ def predict(
     if not classes:
         return documents.select(*keys, F.lit(None).cast("int").alias("prediction"))
     known = frequencies.join(model.vocabulary_side(), "term", "left_semi")
-    seen = known.join(model.weights, "term").groupBy(*keys, "cluster").agg(
+    seen = known.join(model.weights_side(), "term").groupBy(*keys, "cluster").agg(
         F.sum(F.col("tf") * F.col("log_gain")).alias("_s")
     )
     per_doc = seen.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("cluster", "_s"))).alias("_m"))

@@ -61,3 +61,7 @@ def test_watermarked_counts_never_exceed_full_counts(spark, sf001):
     full = {(normalise(r["window_start"]), r["word"]): r["n"] for r in SJ.stream_word_counts(spark, sf001).collect()}
     for r in SJ.stream_word_counts_watermarked(spark, sf001).collect():
         assert 0 < r["n"] <= full[(normalise(r["window_start"]), r["word"])]
+
+
+def test_parse_reports_on_odd_tables(spark, odd):
+    assert_matches(SJ.stream_parse_reports(spark, odd), odd, S.STREAM_PARSE_REPORTS_SQL)
