@@ -130,3 +130,15 @@ def best_template(matches: DataFrame) -> DataFrame:
             F.struct(F.col("similarity").alias("s"), (-F.col("template_id")).alias("t")),
         ).alias("_b")
     ).select("id", "_b.template_id", "_b.similarity")
+
+
+MEASURES = ("cosine", "positional")
+
+
+def match_templates(lines: DataFrame, templates: DataFrame, measure: str = "cosine") -> DataFrame:
+    """(id, template_id, similarity) under the chosen measure: 'cosine' (default) or 'positional'."""
+    if measure == "cosine":
+        return match_cosine(lines, templates)
+    if measure == "positional":
+        return match_positional(lines, templates)
+    raise ValueError(f"measure must be one of {MEASURES}")

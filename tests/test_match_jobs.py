@@ -44,7 +44,7 @@ def test_small_lines_by_brute_force(spark):
     ldf = spark.createDataFrame(lines, "id long, line string")
     tdf = spark.createDataFrame(templates, "template_id long, line string")
 
-    cos = {(r["id"], r["template_id"]): r["similarity"] for r in TM.match_cosine(ldf, tdf).collect()}
+    cos = {(r["id"], r["template_id"]): r["similarity"] for r in TM.match_templates(ldf, tdf).collect()}
     for i, lt in lines:
         for j, tt in templates:
             a = [w for w in _words(lt) if w]
@@ -59,7 +59,7 @@ def test_small_lines_by_brute_force(spark):
     # "Gtk crash" shares only "crash" with "gtk crash"; the empty line matches nothing.
     assert best == {1: 10, 2: 10, 4: 12, 5: 10}
 
-    pos = {(r["id"], r["template_id"]): r["similarity"] for r in TM.match_positional(ldf, tdf).collect()}
+    pos = {(r["id"], r["template_id"]): r["similarity"] for r in TM.match_templates(ldf, tdf, "positional").collect()}
     for i, lt in lines:
         for j, tt in templates:
             a, b = _words(lt), _words(tt)
