@@ -85,11 +85,9 @@ class Parsed:
 def parse_records(records: DataFrame) -> Parsed:
     """Typed reports from record values; null, non-JSON, truncated or string-id records are quarantined."""
     parsed = with_parsed(records, "value")
-    valid = (
-        F.col("_object")
-        & is_integer("id")
-        & optional_integer("opening")
-    )
+    valid = F.col("_object") & is_integer("id")
+    for name in INTEGER_MEMBERS:
+        valid = valid & optional_integer(name)
     for name in STRING_MEMBERS:
         valid = valid & optional_string(name)
     flagged = parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
@@ -98,7 +96,7 @@ def parse_records(records: DataFrame) -> Parsed:
         "offset",
         "timestamp",
         member("id", "bigint").alias("id"),
-        member("opening", "bigint").alias("opening"),
+        *[member(name, "bigint").alias(name) for name in INTEGER_MEMBERS],
         *[member(name, "string").alias(name) for name in STRING_MEMBERS],
     )
     return Parsed(rows, flagged.where(~F.col("_valid")).select("partition", "offset", "value"))
