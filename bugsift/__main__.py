@@ -1,6 +1,7 @@
 """Command line: run a bugsift job on a folder of tracker tables and write its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/ckpt -m bugsift batch /data/tracker /data/out
+    spark-submit --py-files bugsift.zip --conf spark.checkpoint.dir=hdfs:///shared/ckpt \
+        bugsift/__main__.py batch /data/tracker /data/out
     python -m bugsift job technical_term_counts /data/tracker /data/out/top_terms
 """
 
