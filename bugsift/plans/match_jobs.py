@@ -42,14 +42,17 @@ def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted cluster of each held-out report, with its label."""
     return ClassifierRun(spark, tables_dir).predictions()
 
 
 def classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of held-out reports whose predicted cluster equals their label."""
     return NB.accuracy(ClassifierRun(spark, tables_dir).predictions())
 
 
 def suggest_assignee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each held-out report with its predicted cluster's most frequent assignee."""
     run = ClassifierRun(spark, tables_dir)
     return NB.suggest_assignee(run.predictions(), run.assignees_by_cluster())
 
@@ -60,24 +63,30 @@ def _lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def hash_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of summary lines and template lines with their MD5-derived numbers."""
     return TM.hash_lines(*_lines(spark, tables_dir))
 
 
 def pair_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position-wise dot products of word numbers for equal-length line/template pairs."""
     return TM.pair_products(*_lines(spark, tables_dir))
 
 
 def pair_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joint norms of word numbers for equal-length line/template pairs."""
     return TM.pair_norms(*_lines(spark, tables_dir))
 
 
 def match_templates_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positional hash similarity of equal-length line/template pairs."""
     return TM.match_positional(*_lines(spark, tables_dir))
 
 
 def match_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bag-of-words cosine similarity of every line/template pair sharing a word."""
     return TM.match_cosine(*_lines(spark, tables_dir))
 
 
 def best_template(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most similar template of each summary line."""
     return TM.best_template(TM.match_cosine(*_lines(spark, tables_dir)))

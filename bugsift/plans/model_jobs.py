@@ -10,93 +10,112 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.operators import clusters as K
-from bugsift.operators import features as FE
 from bugsift.operators import patterns as P
 from bugsift.operators import topics as TP
 from bugsift.plans.report_model import ReportModel
 
 
 def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense codes for the distinct values of product, component, op_sys and version."""
     return ReportModel(spark, tables_dir, persist=False).codes
 
 
 def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each resolved report's first category values with their codes."""
     return ReportModel(spark, tables_dir, persist=False).encoded
 
 
 def given_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each resolved report's x coordinate: the sum of its category codes."""
     return ReportModel(spark, tables_dir, persist=False).given
 
 
 def priority_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """100 for resolved reports whose first priority is P1, P2 or P3, else 0."""
     return ReportModel(spark, tables_dir, persist=False).priority
 
 
 def severity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """100 for resolved reports whose first severity is major, critical or enhancement, else 0."""
     return ReportModel(spark, tables_dir, persist=False).severity
 
 
 def term_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four weighting rules tested for each distinct term of each report."""
     return ReportModel(spark, tables_dir, persist=False).rules
 
 
 def term_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summed rule weight of each distinct term of each report."""
     return ReportModel(spark, tables_dir, persist=False).scores
 
 
 def document_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sparse vector of vocabulary length per report, from its non-zero term scores."""
     return ReportModel(spark, tables_dir).vectors
 
 
 def lda_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The symmetric topic-model priors for five topics and the vocabulary size."""
     return TP.lda_priors(ReportModel(spark, tables_dir, persist=False).sizes)
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All frequent sets of terms over the reports' distinct tokens (FP-growth)."""
     m = ReportModel(spark, tables_dir)
     return P.frequent_itemsets(m.corpus, m.min_support)
 
 
 def frequent_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms whose document frequency reaches the minimum support."""
     return ReportModel(spark, tables_dir).frequent
 
 
 def keep_frequent_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus token occurrences that are frequent terms."""
     m = ReportModel(spark, tables_dir)
     return P.keep_terms(m.corpus, m.frequent)
 
 
 def keep_topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus token occurrences that are stand-in topic terms."""
     m = ReportModel(spark, tables_dir)
     return P.keep_terms(m.corpus, m.topic_terms)
 
 
 def term_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report: 10 per token that is a topic term plus 10 per token that is a frequent term."""
     return ReportModel(spark, tables_dir).evidence
 
 
 def computed_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each resolved report's y coordinate: ratings plus term evidence."""
     return ReportModel(spark, tables_dir).computed
 
 
 def report_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each resolved report as a point (x, y)."""
     return ReportModel(spark, tables_dir).points
 
 
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each report point with its nearest stand-in centre."""
     return ReportModel(spark, tables_dir).assigned.drop("distance")
 
 
 def cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sum of squared distances of the points to their assigned centres."""
     m = ReportModel(spark, tables_dir)
     return K.cluster_cost(m.assigned, len(m.centres))
 
 
 def cluster_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report ids of each cluster."""
     return K.cluster_members(ReportModel(spark, tables_dir).assigned)
 
 
 def cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members and coordinates of every cluster holding two or more reports."""
     return K.cluster_report(ReportModel(spark, tables_dir).assigned)
 
 

@@ -16,6 +16,12 @@ from bugsift.sources import tables
 from bugsift.streaming import feed as S
 
 
+def _dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dictionary word list, read once per stream and broadcast when its size is proven small."""
+    words = C.word_list(tables.word_lists(spark, tables_dir), C.DICTIONARY)
+    return small_side(words.select(F.lit(C.DICTIONARY).alias("list"), "word"))
+
+
 def stream_parse_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every record of the topic into typed reports; bad records are quarantined."""
     out = fresh_folder(spark, "stream-parse")
@@ -26,8 +32,7 @@ def stream_parse_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the summary of every arriving report with the batch cleaning rules."""
     out = fresh_folder(spark, "stream-clean")
-    words = C.word_list(tables.word_lists(spark, tables_dir), C.DICTIONARY).select(F.lit(C.DICTIONARY).alias("list"), "word")
-    words = small_side(words)
+    words = _dictionary(spark, tables_dir)
 
     def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         parsed = S.parse_records(batch)
@@ -119,8 +124,7 @@ def stream_route_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     assignees_path = f"{out}/model/assignees"
     run.assignees_by_cluster().write.mode("overwrite").parquet(assignees_path)
     router = S.Router(run.model, spark.read.parquet(assignees_path), run.model.class_rows())
-    words = small_side(C.word_list(tables.word_lists(spark, tables_dir), C.DICTIONARY).select(
-        F.lit(C.DICTIONARY).alias("list"), "word"))
+    words = _dictionary(spark, tables_dir)
 
     def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         parsed = S.parse_records(batch)
