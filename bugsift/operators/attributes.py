@@ -64,12 +64,12 @@ HEADER_COLUMNS = ("id", "opening", "reporter", "current_status", "current_resolu
 
 
 def resolved_reports(reports: DataFrame, status: str = RESOLVED) -> DataFrame:
-    """Headers whose current status is exactly ``status`` (case and blanks matter), one per id."""
-    return (
-        reports.where(F.col("current_status") == status)
-        .select(*HEADER_COLUMNS)
-        .dropDuplicates(["id"])
-    )
+    """Headers whose current status is exactly ``status`` (case and blanks matter), one per id.
+
+    Header rows that share an id are identical copies, so dropping repeated
+    rows leaves one per id; as a plain ``distinct`` it runs as a hash aggregation.
+    """
+    return reports.where(F.col("current_status") == status).select(*HEADER_COLUMNS).distinct()
 
 
 def _pick(attribute: str, pick: str) -> Column:
@@ -105,7 +105,7 @@ def attach_attributes(
     pick: str = "first",
 ) -> DataFrame:
     """Each resolved report with the first logged value of each attribute (null when none)."""
-    ids = resolved_reports(reports).select("id")
+    ids = reports.where(F.col("current_status") == RESOLVED).select("id").distinct()
     values = attribute_values(history, attributes, pick)
     return ids.join(values, "id", "left").select("id", *attributes)
 
