@@ -55,9 +55,9 @@ class NaiveBayesModel:
         return [(int(r["cluster"]), float(r["log_prior"]), float(r["log_norm"])) for r in rows]
 
     def save(self, path: str) -> None:
-        self.classes.write.mode("overwrite").parquet(f"{path}/classes")
-        self.weights.write.mode("overwrite").parquet(f"{path}/weights")
-        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        self.classes.write.mode("errorifexists").parquet(f"{path}/classes")
+        self.weights.write.mode("errorifexists").parquet(f"{path}/weights")
+        self.vocabulary.write.mode("errorifexists").parquet(f"{path}/vocabulary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, smoothing: float = SMOOTHING) -> "NaiveBayesModel":

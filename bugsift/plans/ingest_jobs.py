@@ -6,6 +6,8 @@ files next to the result, and returns the written result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bugsift.session import fresh_folder
@@ -19,8 +21,8 @@ def ingest_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Typed report headers of the export's reports.json; bad lines go to ``quarantine``."""
     out_dir = out_dir or fresh_folder(spark, "ingest-reports")
     result = E.ingest_reports(tables.export_lines(spark, tables_dir))
-    result.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    result.rows.write.mode("overwrite").parquet(f"{out_dir}/reports")
+    result.quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    result.rows.write.mode("errorifexists").parquet(f"{out_dir}/reports")
     return spark.read.parquet(f"{out_dir}/reports")
 
 
@@ -28,8 +30,8 @@ def ingest_history(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """The export's eleven change logs as one history table stored by attribute."""
     out_dir = out_dir or fresh_folder(spark, "ingest-history")
     result = E.ingest_history(tables.export_lines(spark, tables_dir))
-    result.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    result.rows.write.mode("overwrite").partitionBy("attribute").parquet(f"{out_dir}/history")
+    result.quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    result.rows.write.mode("errorifexists").partitionBy("attribute").parquet(f"{out_dir}/history")
     cols = ["attribute", "id", "changed_at", "what", "who", "file", "line_no"]
     return spark.read.parquet(f"{out_dir}/history").select(*cols)
 
@@ -43,7 +45,7 @@ def merge_export_reports(spark: SparkSession, tables_dir: str, table_dir: str |
     """Upsert the export's headers into the reports table and publish it as a new snapshot."""
     table_dir = table_dir or fresh_folder(spark, "reports-table")
     incoming = E.ingest_reports(tables.export_lines(spark, tables_dir))
-    incoming.quarantine.write.mode("overwrite").parquet(f"{table_dir}/_quarantine")
+    incoming.quarantine.write.mode("errorifexists").parquet(f"{table_dir}/_quarantine/{uuid.uuid4().hex}")
     merged = E.merge_reports(tables.reports(spark, tables_dir), incoming.rows)
     snapshots.publish(merged, table_dir)
     return snapshots.read_latest(spark, table_dir)
@@ -53,7 +55,7 @@ def append_export_history(spark: SparkSession, tables_dir: str, table_dir: str |
     """Append the export's change rows to the history table without repeated rows; stored by attribute."""
     table_dir = table_dir or fresh_folder(spark, "history-table")
     incoming = E.ingest_history(tables.export_lines(spark, tables_dir))
-    incoming.quarantine.write.mode("overwrite").parquet(f"{table_dir}/_quarantine")
+    incoming.quarantine.write.mode("errorifexists").parquet(f"{table_dir}/_quarantine/{uuid.uuid4().hex}")
     appended = E.append_history(tables.history(spark, tables_dir), incoming.rows)
     snapshots.publish(appended, table_dir, partition_by=["attribute"])
     cols = ["attribute", "id", "changed_at", "what", "who"]
@@ -64,8 +66,8 @@ def ingest_tracker_files(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Top-level members of every valid dump file; invalid files go to ``quarantine``."""
     out_dir = out_dir or fresh_folder(spark, "tracker-files")
     dumps = D.ingest_tracker_files(tables.tracker_files(spark, tables_dir))
-    dumps.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    dumps.members.write.mode("overwrite").parquet(f"{out_dir}/members")
+    dumps.quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    dumps.members.write.mode("errorifexists").parquet(f"{out_dir}/members")
     return spark.read.parquet(f"{out_dir}/members")
 
 

@@ -33,7 +33,9 @@ class ClassifierRun:
         )
 
     def assignees_by_cluster(self) -> DataFrame:
-        return NB.cluster_assignees(self.train_labels, NB.first_assignees(self.report_model.history))
+        # Training reports are resolved reports, whose first assigned_to is already attached.
+        first = self.report_model.attached.select("id", F.col("assigned_to").alias("assignee"))
+        return NB.cluster_assignees(self.train_labels, first)
 
 
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

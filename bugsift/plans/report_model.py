@@ -60,7 +60,8 @@ class ReportModel:
     def attached(self) -> DataFrame:
         # Read by the corpus, the term rules, the ratings and the category lookups: checkpointing
         # it once means the change log, the largest table, is aggregated once per run.
-        attached = A.attach_attributes(self.reports, self.history)
+        # assigned_to rides along for case assignment, so no later step re-reads the log.
+        attached = A.attach_attributes(self.reports, self.history, A.SCORED_ATTRIBUTES + ("assigned_to",))
         return durable(attached) if self.persist else attached
 
     @cached_property

@@ -79,19 +79,16 @@ def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_folder(spark, "stream-word-counts")
     counts = S.windowed_counts(S.raw_words(S.table_feed(tables_dir).read(spark)))
 
-    def write_all(result: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole result each batch: overwrite keeps the latest.
-        result.write.mode("overwrite").parquet(f"{out}/counts")
-
+    # Complete mode hands over the whole result each batch; the reader takes the last batch.
     query = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(write_all)
+        .foreachBatch(S.batch_writer(out, lambda result, _: {"counts": result}))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return S.read_output(
+    return S.read_latest_batch(
         spark, out, "counts", ("window_start", "window_end", "word", "n"),
         "window_start timestamp, window_end timestamp, word string, n bigint",
     )
@@ -122,7 +119,7 @@ def stream_route_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_folder(spark, "stream-route")
     run = ClassifierRun(spark, tables_dir, model_dir=f"{out}/model")
     assignees_path = f"{out}/model/assignees"
-    run.assignees_by_cluster().write.mode("overwrite").parquet(assignees_path)
+    run.assignees_by_cluster().write.mode("errorifexists").parquet(assignees_path)
     router = S.Router(run.model, spark.read.parquet(assignees_path), run.model.class_rows())
     words = _dictionary(spark, tables_dir)
 

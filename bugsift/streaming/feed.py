@@ -5,16 +5,18 @@ timestamp, key and value (the report as JSON text). The stream is read from
 the earliest offset, either from Kafka or from a folder of record files.
 
 Stateless jobs (parse, clean, route, offsets) run per micro-batch inside
-``foreachBatch`` and write each batch to ``<output>/batch_id=<n>`` with
-overwrite, so a batch replayed after a failure or restart replaces its own
-output instead of adding to it; together with the checkpoint this gives
-exactly-once output. The sliding-window word count keeps its counts in the
-state store.
+``foreachBatch``. Each attempt at a batch writes a new folder
+``<output>/batch_id=<n>/attempt=<id>`` and nothing is ever deleted; readers
+take, for every batch, the first attempt whose write committed (``_SUCCESS``).
+A batch replayed after a failure or a restart therefore counts once, and with
+the checkpoint this gives exactly-once output. The sliding-window word count
+keeps its counts in the state store.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -130,16 +132,45 @@ def windowed_counts(words: DataFrame) -> DataFrame:
     )
 
 
-def _batch_writer(out_dir: str, build: Callable[[DataFrame, int], dict[str, DataFrame]]):
-    """foreachBatch function writing each named output of a batch to <out_dir>/<name>/batch_id=<n>."""
+def batch_writer(out_dir: str, build: Callable[[DataFrame, int], dict[str, DataFrame]]):
+    """foreachBatch function writing each named output of a batch to a new attempt folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex[:12]
         for name, df in build(batch, batch_id).items():
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+            df.write.mode("errorifexists").parquet(f"{out_dir}/{name}/batch_id={batch_id}/attempt={attempt}")
 
     return write
 
 
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def committed_batches(spark: SparkSession, folder: str) -> dict[int, str]:
+    """batch id -> path of its first committed attempt, for every batch written below ``folder``."""
+    fs, jvm = _filesystem(spark, folder)
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    if not fs.exists(root):
+        return {}
+    chosen: dict[int, str] = {}
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch_id=")):
+            continue
+        attempts = sorted(
+            a.getPath().toString() for a in fs.listStatus(batch.getPath())
+            if a.isDirectory() and a.getPath().getName().startswith("attempt=")
+        )
+        for attempt in attempts:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{attempt}/_SUCCESS")):
+                chosen[int(name.split("=", 1)[1])] = attempt
+                break
+    return chosen
+
+
 def run_batches(
     stream: DataFrame,
     out_dir: str,
@@ -149,20 +180,25 @@ def run_batches(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start a micro-batch query whose batches are written by ``build``."""
-    writer = stream.writeStream.foreachBatch(_batch_writer(out_dir, build)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(batch_writer(out_dir, build)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "0 seconds")
     return writer.start()
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, columns: tuple[str, ...], schema: str) -> DataFrame:
-    """All batches of one output; an output no batch wrote is empty."""
-    path = f"{out_dir}/{name}"
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    """All batches of one output, one committed attempt each; an output no batch wrote is empty."""
+    paths = list(committed_batches(spark, f"{out_dir}/{name}").values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*columns)
+
+
+def read_latest_batch(spark: SparkSession, out_dir: str, name: str, columns: tuple[str, ...], schema: str) -> DataFrame:
+    """The output of the last committed batch (for complete-mode results, where it holds everything)."""
+    batches = committed_batches(spark, f"{out_dir}/{name}")
+    if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(schema).parquet(batches[max(batches)]).select(*columns)
 
 
 PARSED_SCHEMA = (

@@ -65,3 +65,18 @@ def test_watermarked_counts_never_exceed_full_counts(spark, sf001):
 
 def test_parse_reports_on_odd_tables(spark, odd):
     assert_matches(SJ.stream_parse_reports(spark, odd), odd, S.STREAM_PARSE_REPORTS_SQL)
+
+
+def test_replayed_batch_is_read_once(spark):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="replay-")
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    writer = FEED.batch_writer(out, lambda df, _: {"rows": df})
+    writer(batch, 0)
+    writer(batch, 0)  # the same batch again, as after a failure before the checkpoint commit
+    writer(batch.where("k = 2"), 1)
+    got = sorted(tuple(r) for r in FEED.read_output(spark, out, "rows", ("k", "v"), "k int, v string").collect())
+    assert got == [(1, "a"), (2, "b"), (2, "b")]
+    latest = FEED.read_latest_batch(spark, out, "rows", ("k", "v"), "k int, v string").collect()
+    assert [tuple(r) for r in latest] == [(2, "b")]
