@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bugsift.functions.ranking import dense_index
 from bugsift.operators.features import to_ml_vectors
+from bugsift.session import checkpoint_root
 
 DEFAULT_TOPICS = 5
 DEFAULT_ITERATIONS = 30
@@ -41,9 +42,14 @@ def fit_topics(
     seed: int = 7,
     checkpoint_interval: int = 10,
 ):
-    """Fit LDA (EM optimizer) on the sparse report vectors; all-zero vectors are left out."""
+    """Fit LDA (EM optimizer) on the sparse report vectors; all-zero vectors are left out.
+
+    Every ``checkpoint_interval`` iterations the model state is checkpointed to
+    the shared folder, which keeps the lineage of the iterations short.
+    """
     from pyspark.ml.clustering import LDA
 
+    checkpoint_root(vectors.sparkSession)
     alpha, beta = priors(k, vocabulary_size)
     data = to_ml_vectors(vectors.where(F.size("indices") > 0))
     lda = LDA(
