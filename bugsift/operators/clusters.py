@@ -20,12 +20,20 @@ TOPIC_TERM_WEIGHT = 10.0
 FREQUENT_TERM_WEIGHT = 10.0
 
 
-def term_evidence(corpus: DataFrame, topic_terms: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Per report: 10 per token occurrence that is a topic term plus 10 per one that is a frequent term."""
+def term_evidence(
+    corpus: DataFrame, topic_terms: DataFrame, frequent: DataFrame, vocabulary_size: int | None = None
+) -> DataFrame:
+    """Per report: 10 per token occurrence that is a topic term plus 10 per one that is a frequent term.
+
+    Both term sets are subsets of the vocabulary, so a known ``vocabulary_size``
+    bounds their size.
+    """
     topic = topic_terms.select("term").distinct().withColumn("_t", F.lit(TOPIC_TERM_WEIGHT))
     freq = frequent.select("term").distinct().withColumn("_f", F.lit(FREQUENT_TERM_WEIGHT))
     tokens = corpus_tokens(corpus)
-    scored = tokens.join(small_side(topic), "term", "left").join(small_side(freq), "term", "left")
+    scored = tokens.join(small_side(topic, upper_bound=vocabulary_size), "term", "left").join(
+        small_side(freq, upper_bound=vocabulary_size), "term", "left"
+    )
     per_report = scored.groupBy("id").agg(
         F.sum(F.coalesce("_t", F.lit(0.0)) + F.coalesce("_f", F.lit(0.0))).alias("_e")
     )

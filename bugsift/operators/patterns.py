@@ -56,8 +56,12 @@ def frequent_terms(
     )
 
 
-def keep_terms(corpus: DataFrame, terms: DataFrame) -> DataFrame:
-    """Corpus token occurrences (id, pos, term) whose term is in ``terms``; repeats stay."""
-    return corpus_tokens(corpus).join(small_side(terms.select("term").distinct()), "term", "left_semi").select(
+def keep_terms(corpus: DataFrame, terms: DataFrame, vocabulary_size: int | None = None) -> DataFrame:
+    """Corpus token occurrences (id, pos, term) whose term is in ``terms``; repeats stay.
+
+    ``terms`` is a subset of the vocabulary, so a known ``vocabulary_size`` bounds its size.
+    """
+    wanted = small_side(terms.select("term").distinct(), upper_bound=vocabulary_size)
+    return corpus_tokens(corpus).join(wanted, "term", "left_semi").select(
         "id", "pos", "term"
     )

@@ -74,13 +74,13 @@ def frequent_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_frequent_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus token occurrences that are frequent terms."""
     m = ReportModel(spark, tables_dir)
-    return P.keep_terms(m.corpus, m.frequent)
+    return P.keep_terms(m.corpus, m.frequent, m.n_terms)
 
 
 def keep_topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus token occurrences that are stand-in topic terms."""
     m = ReportModel(spark, tables_dir)
-    return P.keep_terms(m.corpus, m.topic_terms)
+    return P.keep_terms(m.corpus, m.topic_terms, m.n_terms)
 
 
 def term_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:

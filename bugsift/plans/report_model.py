@@ -144,7 +144,7 @@ class ReportModel:
     # coordinates
     @cached_property
     def evidence(self) -> DataFrame:
-        return K.term_evidence(self.corpus, self.topic_terms, self.frequent)
+        return K.term_evidence(self.corpus, self.topic_terms, self.frequent, self.n_terms)
 
     @cached_property
     def computed(self) -> DataFrame:

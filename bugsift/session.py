@@ -61,6 +61,12 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint ``df`` when its size is proven small, else leave it to a shuffle join."""
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, upper_bound: int | None = None) -> DataFrame:
+    """Broadcast-hint ``df`` when its size is proven small, else leave it to a shuffle join.
+
+    ``upper_bound``, when the caller knows one (e.g. the vocabulary size for a
+    set of terms), proves the size without running a count.
+    """
+    if upper_bound is not None and upper_bound <= max_rows:
+        return F.broadcast(df)
     return F.broadcast(df) if is_small(df, max_rows) else df
