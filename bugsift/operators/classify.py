@@ -84,9 +84,10 @@ def train_naive_bayes(
     train_tf = frequencies.join(labels.select("id", "cluster"), "id")
     vocabulary = train_tf.select("term").distinct()
     size = vocabulary.count()
-    n = labels.count()
     per_class = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_c"))
-    n_classes = per_class.count()
+    # One row per cluster: n and C come from a single small collect.
+    class_sizes = [r["n_c"] for r in per_class.collect()]
+    n, n_classes = sum(class_sizes), len(class_sizes)
     weights = train_tf.groupBy("term", "cluster").agg(F.sum("tf").alias("k"))
     totals = weights.groupBy("cluster").agg(F.sum("k").alias("_K"))
     classes = per_class.join(totals, "cluster", "left").select(
