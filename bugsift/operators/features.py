@@ -85,11 +85,11 @@ def to_ml_vectors(vectors: DataFrame, output: str = "features") -> DataFrame:
     """Convert (size, indices, values) columns into a ``pyspark.ml`` sparse vector column.
 
     A small per-report helper at the boundary to ``pyspark.ml``, which has no
-    built-in expression that builds sparse vectors.
+    built-in expression that builds sparse vectors; rows reach it in Arrow batches.
     """
     from pyspark.ml.linalg import SparseVector, VectorUDT
 
-    @F.udf(VectorUDT())
+    @F.udf(VectorUDT(), useArrow=True)
     def sparse(size, indices, values):
         return SparseVector(size, list(indices), list(values))
 
