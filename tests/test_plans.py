@@ -29,3 +29,12 @@ def test_vocabulary_numbering_avoids_single_partition_window(spark, sf0001):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "keys=[_slice" in lines[i + 1], "\n".join(lines[i : i + 3])
+
+
+def test_positional_matching_shuffles_only_for_the_summary_lines(spark, sf0001):
+    from bugsift.plans import match_jobs as X
+
+    plan = _plan(X.match_templates_positional(spark, sf0001))
+    # One exchange picks each report's first summary; templates are broadcast; pairing adds none.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "BroadcastExchange" in plan or "BroadcastHashJoin" in plan
