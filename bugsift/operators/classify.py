@@ -55,18 +55,23 @@ class NaiveBayesModel:
         return [(int(r["cluster"]), float(r["log_prior"]), float(r["log_norm"])) for r in rows]
 
     def save(self, path: str) -> None:
-        self.classes.write.mode("errorifexists").parquet(f"{path}/classes")
+        """Write the model; the per-cluster rows also carry the vocabulary size and the smoothing."""
+        classes = self.classes.withColumn("vocabulary_size", F.lit(self.vocabulary_size).cast("long"))
+        classes = classes.withColumn("smoothing", F.lit(float(self.smoothing)))
+        classes.write.mode("errorifexists").parquet(f"{path}/classes")
         self.weights.write.mode("errorifexists").parquet(f"{path}/weights")
         self.vocabulary.write.mode("errorifexists").parquet(f"{path}/vocabulary")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, smoothing: float = SMOOTHING) -> "NaiveBayesModel":
-        vocabulary = spark.read.parquet(f"{path}/vocabulary")
+    def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
+        stored = spark.read.parquet(f"{path}/classes")
+        first = stored.select("vocabulary_size", "smoothing").first()
+        size, smoothing = (int(first[0]), float(first[1])) if first else (0, SMOOTHING)
         return cls(
-            classes=spark.read.parquet(f"{path}/classes"),
+            classes=stored.drop("vocabulary_size", "smoothing"),
             weights=spark.read.parquet(f"{path}/weights"),
-            vocabulary=vocabulary,
-            vocabulary_size=vocabulary.count(),
+            vocabulary=spark.read.parquet(f"{path}/vocabulary"),
+            vocabulary_size=size,
             smoothing=smoothing,
         )
 
