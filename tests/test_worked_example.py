@@ -122,3 +122,12 @@ def test_frequent_itemsets_include_empty_reports_in_support(spark, example_dir):
     # Four reports (one empty): support 0.5 needs two reports.
     assert sets == {("npe",): 2, ("swt",): 2}
     assert m.corpus.where(F.size("tokens") == 0).count() == 1
+
+
+def test_search_k_stops_once_the_cost_is_low_enough(spark):
+    # The four report points of the worked example: no 2-clustering costs under 60, the best 3-clustering 50.5.
+    points = spark.createDataFrame([(1, 1.0, 260.0), (2, 5.0, 120.0), (4, 6.0, 130.0), (5, 2.0, 0.0)], "id long, x double, y double")
+    history, model = K.search_k(points, start=2, step=1, threshold=60.0, max_k=4)
+    assert [k for k, _ in history] == [2, 3]
+    assert history[0][1] >= 60.0 and history[1][1] == pytest.approx(50.5)
+    assert len(model.clusterCenters()) == 3
