@@ -82,3 +82,17 @@ def test_tracker_members_round_trip(spark):
 def test_parse_members_keeps_file_order():
     ok, members = D.parse_members('{"b": 1, "a": {"y": 2, "x": null}}')
     assert ok and members == [("b", "1"), ("a", '{"y":2,"x":null}')]
+
+
+def test_inferred_headers_accept_digit_strings(spark):
+    # Made-up header lines with ids and openings written in several ways.
+    lines = [
+        ("export/2/reports.json", 1, '{"id": " 42 ", "opening": "+7", "reporter": 5}'),
+        ("export/2/reports.json", 2, '{"id": "99999999999999999999"}'),
+        ("export/2/reports.json", 3, '{"id": "4x", "opening": 1}'),
+        ("export/2/reports.json", 4, '{"id": -3, "opening": "12.5", "current_status": "NEW"}'),
+        ("export/2/reports.json", 5, "not json"),
+    ]
+    df = spark.createDataFrame(lines, "file string, line_no long, line string")
+    got = sorted(tuple(r)[2:] for r in E.ingest_reports_inferred(df).collect())
+    assert got == [(-3, None, None, "NEW", None), (42, 7, None, None, None)]
