@@ -119,11 +119,19 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit(""))).alias("key")
 
 
-def shared_prefixes(found: DataFrame) -> DataFrame:
-    """The prefix shingles that several groups hold: shingle, bunch, n, place.
+def may_link(n: str, place: str, other_n: str, other_place: str, percent: int) -> Column:
+    """Length and positional filter: from a shared shingle on, both sets still hold enough shingles."""
+    left = F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
+    return (100 + percent) * left >= percent * (F.col(n) + F.col(other_n))
 
-    Common shingles are shared anyway. Only rare ones, whose groups are small by definition, are
-    brought together to see whether a second group holds them.
+
+def shared_prefixes(found: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The prefix shingles over which a group may link with another one: shingle, bunch, n, place.
+
+    Common shingles are shared anyway. Only rare ones, whose groups are few by definition, are
+    brought together to see whether a second group holds them. Then the length and positional filters are
+    applied, first with the smallest set that holds the shingle, which settles most rows of large
+    families, and then with each other group until one passes.
     """
     rare = found.select("bunch", "n", F.posexplode("rare").alias("place", "shingle"))
     rare = rare.select("shingle", "bunch", (F.col("n").cast("long") * 2**31 + F.col("place")).alias("at"))
@@ -136,13 +144,19 @@ def shared_prefixes(found: DataFrame) -> DataFrame:
     )
     common = found.select("bunch", "n", F.size("rare").alias("before"), F.posexplode("common").alias("i", "shingle"))
     common = common.select("shingle", "bunch", "n", (F.col("before") + F.col("i")).alias("place"))
-    return written(rare.union(common).distinct(), "shared-prefixes")
-
-
-def may_link(n: str, place: str, other_n: str, other_place: str, percent: int) -> Column:
-    """Length and positional filter: from a shared shingle on, both sets still hold enough shingles."""
-    left = F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
-    return (100 + percent) * left >= percent * (F.col(n) + F.col(other_n))
+    held = written(rare.union(common).distinct(), "shared-shingles")
+
+    smallest = held.groupBy("shingle").agg(F.min("n").alias("m"), F.min("bunch").alias("least"), F.max("bunch").alias("most"))
+    partner = F.greatest(F.col("m"), F.col("n") * percent / 100)
+    held = written(
+        held.join(smallest.where("least < most"), "shingle")
+        .where((100 + percent) * (F.col("n") - F.col("place")) >= percent * (F.col("n") + partner))
+        .select("shingle", "bunch", "n", "place"),
+        "linkable-shingles",
+    )
+    others = held.select(F.col("shingle").alias("_s"), F.col("bunch").alias("_b"), F.col("n").alias("_n"), F.col("place").alias("_p"))
+    passes = (F.col("shingle") == F.col("_s")) & (F.col("bunch") != F.col("_b")) & may_link("n", "place", "_n", "_p", percent)
+    return written(held.join(others, passes, "left_semi"), "shared-prefixes")
 
 
 def _pairs_with_typical(shared: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -222,7 +236,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
         .select(F.col("f.row").alias("class"), "f.doc_id", "f.key", "digest", "n", "bunch", "least_id"),
         "shingle-classes",
     )
-    shared = shared_prefixes(with_words)
+    shared = shared_prefixes(with_words, percent)
     active = classes.join(shared.select("bunch").distinct(), "bunch", "left_semi")
     crowded = classes.groupBy("bunch").agg(F.count("*").alias("k")).where("k > 1")
     active = written(active.union(classes.join(crowded, "bunch", "left_semi")).distinct(), "active-classes")
