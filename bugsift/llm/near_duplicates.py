@@ -30,6 +30,7 @@ SHINGLE = 5
 PERCENT = 75
 # A shingle in at least this share of all texts is common. There are at most (shingles per text) / share of them.
 COMMON_SHARE = 1e-4
+KEY_SLOTS = 2**20
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -198,26 +199,35 @@ def _pairs_still_apart(shared: DataFrame, classes: DataFrame, linked: DataFrame,
     return held.join(others, "shingle").where(apart).select("class", "other").distinct()
 
 
-def shingle_sets(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The whole shingle sets of the ``wanted`` classes, from one text of each."""
+def shingle_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The whole shingle sets of the classes in ``pairs``, from one text of each.
+
+    Few texts are needed, so the others are dropped before the shuffle: every key falls into one of
+    ``KEY_SLOTS`` slots, and the slots of the wanted keys, never more than that, are sent to all workers.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([shingles(t.as_py()) for t in batch["text"]], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["class"], sets], ["class", "held"])
 
-    keys = classes.join(wanted, "class", "left_semi").select("class", "key", F.col("doc_id").alias("_id"))
-    texts = docs.select("doc_id", "text", text_key(F.col("text"))).join(keys, "key")
-    texts = texts.where(F.col("doc_id").eqNullSafe(F.col("_id"))).select("class", "text")
-    return written(texts.mapInArrow(collect, "class long, held array<long>").dropDuplicates(["class"]), "shingle-sets")
+    wanted = pairs.select("class").union(pairs.select("other")).distinct()
+    keys = written(classes.join(wanted, "class", "left_semi").select("class", "key", F.col("doc_id").alias("_id")), "wanted-texts")
+    slot = F.pmod("key", F.lit(KEY_SLOTS)).alias("slot")
+    texts = docs.select("doc_id", "text", text_key(F.col("text")))
+    texts = texts.join(F.broadcast(keys.select(slot).distinct()), F.pmod("key", F.lit(KEY_SLOTS)) == F.col("slot"), "left_semi")
+    texts = texts.join(keys, "key").where(F.col("doc_id").eqNullSafe(F.col("_id"))).select("class", "text")
+    return written(texts.mapInArrow(collect, "class long, held array<long>"), "shingle-sets")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The ``pairs`` (class, other) whose whole sets are similar enough."""
+    pairs = written(pairs, "candidate-pairs")
+    sets = shingle_sets(docs, classes, pairs)
     both = pairs.join(sets, "class").join(sets.select(F.col("class").alias("other"), F.col("held").alias("theirs")), "other")
     common = F.size(F.array_intersect("held", "theirs"))
     enough = (100 + percent) * common >= percent * (F.size("held") + F.size("theirs"))
-    return both.where(enough).select("class", "other")
+    return written(both.where(enough).select("class", "other"), "links")
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -241,10 +251,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
     crowded = classes.groupBy("bunch").agg(F.count("*").alias("k")).where("k > 1")
     active = written(active.union(classes.join(crowded, "bunch", "left_semi")).distinct(), "active-classes")
 
-    sets = shingle_sets(docs, active, active.select("class"))
-    links = written(verified(_pairs_with_typical(shared, active, percent), sets, percent), "links")
+    links = verified(docs, active, _pairs_with_typical(shared, active, percent), percent)
     apart = _pairs_still_apart(shared, active, components(links), percent)
-    links = links.union(written(verified(apart, sets, percent), "links"))
+    links = links.union(verified(docs, active, apart, percent))
 
     linked = classes.join(components(links), F.col("class") == F.col("node"), "left")
     linked = written(linked.select("digest", "least_id", F.coalesce("component", "class").alias("component")), "components")
