@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.session import fresh_folder
 
-# ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
-SPACES = " \t\n\x0b\f\r"
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,16 +19,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared checkpoint folder and read it back.
 
     Later steps then read files instead of repeating the work, also after an
-    executor is lost.
+    executor is lost. The shuffle files behind ``df`` are not needed any more
+    and are removed at once.
     """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    before = spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def without_spaces(text: Column) -> Column:
