@@ -31,6 +31,7 @@ PERCENT = 75
 # A shingle in at least this share of all texts is common. There are at most (shingles per text) / share of them.
 COMMON_SHARE = 1e-4
 KEY_SLOTS = 2**20
+BITMAP_WORDS = 64
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -199,6 +200,13 @@ def _pairs_still_apart(shared: DataFrame, classes: DataFrame, linked: DataFrame,
     return held.join(others, "shingle").where(apart).select("class", "other").distinct()
 
 
+def bitmap(held: np.ndarray) -> np.ndarray:
+    """A set of shingles as ``BITMAP_WORDS`` longs, in which each shingle sets one bit."""
+    bits = np.zeros(64 * BITMAP_WORDS, dtype=np.uint8)
+    bits[held % len(bits)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The whole shingle sets of the classes in ``pairs``, from one text of each.
 
@@ -208,8 +216,9 @@ def shingle_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataF
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([shingles(t.as_py()) for t in batch["text"]], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["class"], sets], ["class", "held"])
+            sets = [shingles(t.as_py()) for t in batch["text"]]
+            held, bits = pa.array(sets, pa.list_(pa.int64())), pa.array(map(bitmap, sets), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["class"], held, bits], ["class", "held", "bits"])
 
     wanted = pairs.select("class").union(pairs.select("other")).distinct()
     keys = written(classes.join(wanted, "class", "left_semi").select("class", "key", F.col("doc_id").alias("_id")), "wanted-texts")
@@ -217,14 +226,26 @@ def shingle_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataF
     texts = docs.select("doc_id", "text", text_key(F.col("text")))
     texts = texts.join(F.broadcast(keys.select(slot).distinct()), F.pmod("key", F.lit(KEY_SLOTS)) == F.col("slot"), "left_semi")
     texts = texts.join(keys, "key").where(F.col("doc_id").eqNullSafe(F.col("_id"))).select("class", "text")
-    return written(texts.mapInArrow(collect, "class long, held array<long>"), "shingle-sets")
+    return written(texts.mapInArrow(collect, "class long, held array<long>, bits array<long>"), "shingle-sets")
 
 
 def verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The ``pairs`` (class, other) whose whole sets are similar enough."""
     pairs = written(pairs, "candidate-pairs")
     sets = shingle_sets(docs, classes, pairs)
-    both = pairs.join(sets, "class").join(sets.select(F.col("class").alias("other"), F.col("held").alias("theirs")), "other")
+    small = sets.select("class", F.size("held").alias("n"), "bits")
+    others = small.select(F.col("class").alias("other"), F.col("n").alias("m"), F.col("bits").alias("b"))
+    # Each bit that only one bitmap has stands for a shingle that the other set lacks. This bound settles
+    # most pairs, so that whole sets are sent for few.
+    only = lambda x, y: F.aggregate(
+        F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda total, k: total + k
+    )
+    most = F.least(F.col("n") - only("bits", "b"), F.col("m") - only("b", "bits"))
+    near = pairs.join(small, "class").join(others, "other")
+    near = written(near.where((100 + percent) * most >= percent * (F.col("n") + F.col("m"))).select("class", "other"), "near-pairs")
+
+    sets = sets.select("class", "held")
+    both = near.join(sets, "class").join(sets.select(F.col("class").alias("other"), F.col("held").alias("theirs")), "other")
     common = F.size(F.array_intersect("held", "theirs"))
     enough = (100 + percent) * common >= percent * (F.size("held") + F.size("theirs"))
     return written(both.where(enough).select("class", "other"), "links")
