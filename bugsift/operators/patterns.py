@@ -37,7 +37,8 @@ def frequent_itemsets(corpus: DataFrame, min_support: float = DEFAULT_MIN_SUPPOR
 
 def document_frequencies(corpus: DataFrame) -> DataFrame:
     """Number of reports whose tokens contain each term at least once."""
-    return corpus_tokens(corpus).select("id", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    terms = corpus.select(F.explode(F.array_distinct("tokens")).alias("term"))
+    return terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
 def frequent_terms(

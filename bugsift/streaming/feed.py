@@ -75,7 +75,7 @@ class FeedSource:
 
 def table_feed(tables_dir: str, max_files_per_trigger: int | None = None) -> FeedSource:
     """The ``report_feed`` records stored as files in a tables folder."""
-    return FeedSource(path=tables_dir, file_glob="report_feed*.parquet", max_files_per_trigger=max_files_per_trigger)
+    return FeedSource(path=f"{tables_dir.rstrip('/')}/report_feed*.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 @dataclass

@@ -80,3 +80,9 @@ def test_replayed_batch_is_read_once(spark):
     assert got == [(1, "a"), (2, "b"), (2, "b")]
     latest = FEED.read_latest_batch(spark, out, "rows", ("k", "v"), "k int, v string").collect()
     assert [tuple(r) for r in latest] == [(2, "b")]
+
+
+def test_stream_reads_a_folder_table(spark, sf0001, tmp_path):
+    records = spark.read.parquet(f"{sf0001}/report_feed.parquet")
+    records.repartition(3).write.parquet(str(tmp_path / "report_feed.parquet"))
+    assert SJ.stream_sink(spark, str(tmp_path)).count() == SJ.stream_sink(spark, sf0001).count() > 0
