@@ -13,7 +13,9 @@ at most 6 / MIN_SHARE + 1 states, however large the corpus is; its counts cover
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -64,13 +66,14 @@ def training_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [words_in(t.as_py()) for t in batch["text"]]
-            words = Counter(word for text in texts for word in text)
+            words = Counter(chain.from_iterable(texts))
             grams, times = count_grams(*padded(texts))
+            no_word, no_gram = pa.nulls(len(grams) + 1, pa.binary()), pa.nulls(len(words), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([*words, *[None] * (len(grams) + 1)], pa.binary()),
-                    pa.array(np.r_[np.zeros(len(words), np.int64), grams, 0], pa.int64(), mask=np.r_[np.ones(len(words), bool), np.zeros(len(grams), bool), True]),
-                    pa.array([*words.values(), *times.tolist(), len(texts)], pa.int64()),
+                    pa.concat_arrays([pa.array(list(words), pa.binary()), no_word]),
+                    pa.concat_arrays([no_gram, pa.array(grams), pa.nulls(1, pa.int64())]),
+                    pa.concat_arrays([pa.array(list(words.values()), pa.int64()), pa.array(times), pa.array([len(texts)], pa.int64())]),
                 ],
                 ["word", "gram", "n"],
             )
@@ -80,29 +83,38 @@ def training_counts(docs: DataFrame) -> DataFrame:
 
 
 def successor_counts(counts: DataFrame) -> DataFrame:
-    """For the contexts that become states, how often each byte follows: size, context, byte, n."""
-    follows = (
-        counts.where("gram is not null")
-        .select(F.explode(F.sequence(F.lit(0), F.lit(CONTEXT))).alias("size"), "gram", "n")
-        .withColumn("context", F.expr("shiftright(gram, 8) & (shiftleft(1L, 8 * size) - 1)"))
-        .groupBy("size", "context", F.expr("cast(gram & 255 as int)").alias("byte"))
-        .agg(F.sum("n").alias("n"))
-    )
-    follows = written(follows, "byte-successors")
+    """For the contexts that become states, how often each byte follows: size, context, byte, n.
+
+    The counts of each context size are summed from those of the next larger one, which are fewer
+    than the counts of the longest grams.
+    """
+    grams, levels = counts.where("gram is not null").select("gram", "n"), []
+    for size in range(CONTEXT, -1, -1):
+        if size < CONTEXT:
+            shorter = F.col("gram").bitwiseAND(F.lit(2 ** (8 * size + 8) - 1)).alias("gram")
+            grams = grams.groupBy(shorter).agg(F.sum("n").alias("n"))
+        context, byte = F.shiftright("gram", 8).alias("context"), F.expr("cast(gram & 255 as int)").alias("byte")
+        levels.append(grams.select(F.lit(size).alias("size"), context, byte, "n"))
+    follows = written(reduce(DataFrame.union, levels), "byte-successors")
     total = follows.where("size = 0").agg(F.sum("n")).first()[0] or 0
-    states = follows.groupBy("size", "context").agg(F.sum("n").alias("total"))
-    return follows.join(states.where(F.col("total") >= MIN_SHARE * total), ["size", "context"]).drop("total")
+    states = follows.groupBy("size", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= MIN_SHARE * total)
+    # There are at most 1 / MIN_SHARE states of each size.
+    return follows.join(F.broadcast(states.drop("total")), ["size", "context"])
 
 
 class Automaton:
     """The states' log10 probabilities and next states for every byte."""
 
-    def __init__(self, follows: list[tuple[int, int, int, int]]):
+    def __init__(self, follows: Iterable[tuple[int, int, int, int]]):
         """``follows``: rows (size, context, byte, n) of ``successor_counts``."""
         by_state: dict[tuple[int, int], list[tuple[int, int]]] = {(0, 0): []}
         for size, context, byte, n in sorted(follows):
             by_state.setdefault((size, context), []).append((byte, n))
         state_of = {state: i for i, state in enumerate(by_state)}
+        extended: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        for (size, context), state in state_of.items():
+            if size:
+                extended.setdefault((size - 1, context >> 8), []).append((context & 255, state))
         chances = np.full((len(by_state), 256), 1 / 256)
         self.next = np.zeros((len(by_state), 256), dtype=np.int32)
         for (size, context), successors in by_state.items():
@@ -117,9 +129,8 @@ class Automaton:
             chances[state] = chances[shorter] * (kinds / (kinds + total) if total else 1.0)
             chances[state, bytes_] += times / (kinds + total)
             self.next[state] = self.next[shorter]
-            for byte in range(256):
-                if size < CONTEXT and (longer := state_of.get((size + 1, context << 8 | byte))) is not None:
-                    self.next[state, byte] = longer
+            for byte, longer in extended.get((size, context), ()):
+                self.next[state, byte] = longer
         self.log = np.log10(chances).astype(np.float32)
 
     def score(self, texts: list[list[bytes]]) -> np.ndarray:
@@ -168,7 +179,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     train_tokens, distinct = n_words + n_texts, n_distinct + (n_texts > 0)
     frequent = words.where(F.col("n") >= FREQUENT_SHARE * train_tokens).collect()
     logs = spark.sparkContext.broadcast({bytes(r["word"]): float(np.log10(r["n"] + 1)) for r in frequent})
-    model = spark.sparkContext.broadcast(Automaton([tuple(r) for r in successor_counts(counts).collect()]))
+    model = spark.sparkContext.broadcast(Automaton(successor_counts(counts).toPandas().itertuples(index=False, name=None)))
     end_log = float(np.log10(n_texts + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
