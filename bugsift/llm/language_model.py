@@ -30,6 +30,7 @@ END = b"\n"  # white space, so it can't be part of a word
 # Words that make up at least this share of all training tokens are sent to every worker: at most a million.
 FREQUENT_SHARE = 1e-6
 SEGMENT = 1024
+PART = 2**21
 
 
 def words_in(text: str | None) -> list[bytes]:
@@ -44,6 +45,21 @@ def padded(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), dtype=np.uint8), ends
 
 
+def in_parts(texts: pa.Array) -> Iterator[list[list[bytes]]]:
+    """The words of the texts, in parts of at most ``PART`` bytes or one text, which bounds a worker's memory."""
+    part, size = [], 0
+    for text in texts:
+        words = words_in(text.as_py())
+        room = sum(map(len, words)) + len(words) + CONTEXT
+        if part and size + room > PART:
+            yield part
+            part, size = [], 0
+        part.append(words)
+        size += room
+    if part:
+        yield part
+
+
 def count_grams(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (context, byte) grams of ``padded`` texts as integers, and how often each occurs."""
     grams = np.zeros(max(0, len(data) - CONTEXT), dtype=np.int64)
@@ -57,6 +73,14 @@ def count_grams(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return grams[first], np.diff(np.r_[first, len(grams)])
 
 
+def merged_counts(grams: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``grams`` in order, with the sum of the ``times`` of each."""
+    order = np.argsort(grams, kind="stable")  # fast on two sorted runs
+    grams, times = grams[order], times[order]
+    first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]][: len(grams)])
+    return grams[first], np.add.reduceat(times, first) if len(first) else times
+
+
 def training_counts(docs: DataFrame) -> DataFrame:
     """How often each word (``word``) and each gram (``gram``) occurs in the texts of ``docs``.
 
@@ -65,15 +89,18 @@ def training_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [words_in(t.as_py()) for t in batch["text"]]
-            words = Counter(chain.from_iterable(texts))
-            grams, times = count_grams(*padded(texts))
+            words: Counter[bytes] = Counter()
+            grams = times = np.empty(0, dtype=np.int64)
+            for texts in in_parts(batch["text"]):
+                words.update(chain.from_iterable(texts))
+                more, more_times = count_grams(*padded(texts))
+                grams, times = merged_counts(np.r_[grams, more], np.r_[times, more_times])
             no_word, no_gram = pa.nulls(len(grams) + 1, pa.binary()), pa.nulls(len(words), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.concat_arrays([pa.array(list(words), pa.binary()), no_word]),
                     pa.concat_arrays([no_gram, pa.array(grams), pa.nulls(1, pa.int64())]),
-                    pa.concat_arrays([pa.array(list(words.values()), pa.int64()), pa.array(times), pa.array([len(texts)], pa.int64())]),
+                    pa.concat_arrays([pa.array(list(words.values()), pa.int64()), pa.array(times), pa.array([len(batch)], pa.int64())]),
                 ],
                 ["word", "gram", "n"],
             )
@@ -185,13 +212,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_logs, automaton = logs.value, model.value
         for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.slice(start, 2000)
-                texts = [words_in(t.as_py()) for t in part["text"]]
+            start = 0
+            for texts in in_parts(batch["text"]):
+                ids = batch["doc_id"].slice(start, len(texts))
+                start += len(texts)
                 rare = [[w for w in text if w not in known_logs] for text in texts]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part["doc_id"],
+                        ids,
                         pa.array([len(text) + 1 for text in texts], pa.int64()),
                         pa.array([end_log + sum(known_logs[w] for w in t if w in known_logs) for t in texts], pa.float64()),
                         pa.array(rare, pa.list_(pa.binary())),
