@@ -20,15 +20,14 @@ JSON_STRING = "STRING"
 
 def with_parsed(df: DataFrame, text_col: str) -> DataFrame:
     """Add ``_v`` and ``_object`` for the JSON text in ``text_col``."""
-    text = F.col(text_col)
-    return df.withColumn("_v", F.expr(f"try_parse_json(`{text_col}`)")).withColumn(
+    # The parser ignores what follows a complete value. In an array that ends with the text's own digest,
+    # the digest is the second element only if the text is exactly one value.
+    digest = F.md5(F.col(text_col))
+    array = F.concat(F.lit("["), F.col(text_col), F.lit(',"'), digest, F.lit('"]'))
+    one_value = F.try_variant_get(F.try_parse_json(array), "$[1]", "string") == digest
+    return df.withColumn("_v", F.try_parse_json(F.col(text_col))).withColumn(
         "_object",
-        F.coalesce(
-            F.col("_v").isNotNull()
-            & F.expr("schema_of_variant(_v)").startswith("OBJECT")
-            & text.rlike(r"\}\s*\z"),
-            F.lit(False),
-        ),
+        F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT") & one_value, F.lit(False)),
     )
 
 

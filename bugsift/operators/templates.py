@@ -109,15 +109,17 @@ def match_cosine(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """Bag-of-words cosine similarity for every line/template pair sharing a word (similarity > 0)."""
     lb = _bag(lines, "id")
     tb = _bag(templates, "template_id").select(F.col("id").alias("template_id"), "word", F.col("c").alias("tc"))
-    l_norm = lb.groupBy("id").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("ln"))
-    t_norm = tb.groupBy("template_id").agg(F.sqrt(F.sum(F.col("tc") * F.col("tc"))).alias("tn"))
+    l_norm = lb.groupBy("id").agg(F.sum(F.col("c") * F.col("c")).alias("ls"))
+    t_norm = tb.groupBy("template_id").agg(F.sum(F.col("tc") * F.col("tc")).alias("ts"))
     dots = lb.join(small_side(tb), "word").groupBy("id", "template_id").agg(
         F.sum(F.col("c") * F.col("tc")).alias("dot")
     )
+    # One division of whole numbers: equal word bags give exactly 1, and equal similarities equal values.
+    similarity = F.sqrt(F.col("dot") * F.col("dot") / (F.col("ls") * F.col("ts")))
     return (
         dots.join(l_norm, "id")
         .join(small_side(t_norm), "template_id")
-        .select("id", "template_id", (F.col("dot") / (F.col("ln") * F.col("tn"))).cast("double").alias("similarity"))
+        .select("id", "template_id", similarity.alias("similarity"))
         .where(F.col("similarity") > 0)
     )
 

@@ -33,7 +33,7 @@ def ingest_history(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     result.quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     result.rows.write.mode("errorifexists").partitionBy("attribute").parquet(f"{out_dir}/history")
     cols = ["attribute", "id", "changed_at", "what", "who", "file", "line_no"]
-    return spark.read.parquet(f"{out_dir}/history").select(*cols)
+    return spark.read.schema(result.rows.schema).parquet(f"{out_dir}/history").select(*cols)
 
 
 def ingest_reports_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,21 +42,29 @@ def ingest_reports_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_export_reports(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Upsert the export's headers into the reports table and publish it as a new snapshot."""
+    """Upsert the export's headers into the reports table and publish it as a new snapshot.
+
+    Continues from the newest snapshot in ``table_dir``, or from the reports of ``tables_dir`` if there is none.
+    """
     table_dir = table_dir or fresh_folder(spark, "reports-table")
     incoming = E.ingest_reports(tables.export_lines(spark, tables_dir))
     incoming.quarantine.write.mode("errorifexists").parquet(f"{table_dir}/_quarantine/{uuid.uuid4().hex}")
-    merged = E.merge_reports(tables.reports(spark, tables_dir), incoming.rows)
+    current = snapshots.read_latest(spark, table_dir) if snapshots.latest(spark, table_dir) else tables.reports(spark, tables_dir)
+    merged = E.merge_reports(current, incoming.rows)
     snapshots.publish(merged, table_dir)
     return snapshots.read_latest(spark, table_dir)
 
 
 def append_export_history(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Append the export's change rows to the history table without repeated rows; stored by attribute."""
+    """Append the export's change rows to the history table without repeated rows; stored by attribute.
+
+    Continues from the newest snapshot in ``table_dir``, or from the history of ``tables_dir`` if there is none.
+    """
     table_dir = table_dir or fresh_folder(spark, "history-table")
     incoming = E.ingest_history(tables.export_lines(spark, tables_dir))
     incoming.quarantine.write.mode("errorifexists").parquet(f"{table_dir}/_quarantine/{uuid.uuid4().hex}")
-    appended = E.append_history(tables.history(spark, tables_dir), incoming.rows)
+    current = snapshots.read_latest(spark, table_dir) if snapshots.latest(spark, table_dir) else tables.history(spark, tables_dir)
+    appended = E.append_history(current, incoming.rows)
     snapshots.publish(appended, table_dir, partition_by=["attribute"])
     cols = ["attribute", "id", "changed_at", "what", "who"]
     return snapshots.read_latest(spark, table_dir).select(*cols)

@@ -42,14 +42,14 @@ norms AS (
 bags AS (
   SELECT source, id, word, count(*) AS c FROM words WHERE word <> '' GROUP BY source, id, word
 ),
-bag_norms AS (SELECT source, id, sqrt(sum(c * c)) AS norm FROM bags GROUP BY source, id),
+bag_norms AS (SELECT source, id, sum(c * c) AS sq FROM bags GROUP BY source, id),
 cosine AS (
   SELECT l.id, t.id AS template_id,
-         CAST(sum(l.c * t.c) AS DOUBLE) / (ln.norm * tn.norm) AS similarity
+         sqrt(CAST(sum(l.c * t.c) * sum(l.c * t.c) AS DOUBLE) / CAST(ln.sq * tn.sq AS DOUBLE)) AS similarity
   FROM bags l JOIN bags t ON l.source = 'line' AND t.source = 'template' AND l.word = t.word
   JOIN bag_norms ln ON ln.source = 'line' AND ln.id = l.id
   JOIN bag_norms tn ON tn.source = 'template' AND tn.id = t.id
-  GROUP BY l.id, t.id, ln.norm, tn.norm
+  GROUP BY l.id, t.id, ln.sq, tn.sq
 )"""
 
 HASH_LINES_SQL = f"WITH {LINE_CTES} SELECT source, id, pos, word, hash FROM words"

@@ -42,12 +42,16 @@ def test_header_validation_and_quarantine(spark):
         ("export/1/reports.json", 7, '[{"id": 7}]'),
         ("export/1/reports.json", 8, '{"id": 8} junk'),
         ("export/1/reports.json", 9, '{"id": 9, "opening": null, "current_status": "RESOLVED "}'),
+        ("export/1/reports.json", 10, '{"id": 11} {"id": 12}'),
+        ("export/1/reports.json", 11, '{"id": 13} x}'),
+        ("export/1/reports.json", 12, '{"id": 14}}'),
+        ("export/1/reports.json", 13, '{"id": 15}, {"id": 16}'),
         ("export/1/cc.json", 1, '{"id": 10, "when": 1, "what": "x", "who": null}'),
     ]
     df = spark.createDataFrame(lines, "file string, line_no long, line string")
     got = E.ingest_reports(df)
     assert sorted(r["id"] for r in got.rows.collect()) == [1, 9]
-    assert sorted(r["line_no"] for r in got.quarantine.collect()) == [2, 3, 4, 5, 7, 8]
+    assert sorted(r["line_no"] for r in got.quarantine.collect()) == [2, 3, 4, 5, 7, 8, 10, 11, 12, 13]
     status = {r["id"]: r["current_status"] for r in got.rows.collect()}
     assert status[9] == "RESOLVED "
     inferred = {r["id"] for r in E.ingest_reports_inferred(df).collect()}
@@ -56,6 +60,32 @@ def test_header_validation_and_quarantine(spark):
     assert [(r["attribute"], r["id"], r["what"], r["who"]) for r in history] == [("cc", 10, "x", None)]
 
 
+def test_exports_in_a_row_are_all_kept(spark, sf001, tmp_path):
+    # Made-up exports, each with one report and one change.
+    reports, history = str(tmp_path / "reports"), str(tmp_path / "history")
+    sizes = []
+    for n in (1, 2, 2):
+        folder = str(tmp_path / f"export-{len(sizes)}")
+        lines = [
+            (f"export/{n}/reports.json", 1, f'{{"id": {n}000000001, "opening": 5}}'),
+            (f"export/{n}/cc.json", 1, f'{{"id": {n}000000001, "when": 1, "what": "x", "who": null}}'),
+        ]
+        spark.createDataFrame(lines, "file string, line_no long, line string").write.parquet(f"{folder}/export_lines.parquet")
+        for name in ("bug_reports", "bug_history"):
+            spark.read.parquet(f"{sf001}/{name}.parquet").limit(3).write.parquet(f"{folder}/{name}.parquet")
+        merged, appended = I.merge_export_reports(spark, folder, reports), I.append_export_history(spark, folder, history)
+        sizes.append((merged.count(), appended.count()))
+    wanted = {1000000001, 2000000001}
+    assert wanted <= {r["id"] for r in merged.collect()} and wanted <= {r["id"] for r in appended.collect()}
+    assert sizes[1] == sizes[2] == (sizes[0][0] + 1, sizes[0][1] + 1)
+
+
+def test_export_without_change_logs(spark, tmp_path):
+    lines = [("export/1/reports.json", 1, '{"id": 1}')]
+    spark.createDataFrame(lines, "file string, line_no long, line string").write.parquet(str(tmp_path / "export_lines.parquet"))
+    assert I.ingest_history(spark, str(tmp_path)).count() == 0
+
+
 def test_tracker_members_round_trip(spark):
     # Made-up dump files: pretty-printed with a byte-order mark, empty, truncated, repeated key, non-object.
     files = [

@@ -74,3 +74,11 @@ def test_small_lines_by_brute_force(spark):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd, job, sql):
     assert_matches(job(spark, odd), odd, sql)
+
+
+def test_equal_word_bags_have_similarity_one(spark):
+    lines = spark.createDataFrame([(1, "npe in swt"), (2, "a b"), (3, "c")], "id long, line string")
+    templates = spark.createDataFrame([(9, "swt in npe"), (8, "b a"), (7, "a b"), (6, "c")], "template_id long, line string")
+    matches = TM.match_templates(lines, templates)
+    assert {r["similarity"] for r in matches.collect()} == {1.0}
+    assert {r["id"]: r["template_id"] for r in TM.best_template(matches).collect()} == {1: 9, 2: 7, 3: 6}
