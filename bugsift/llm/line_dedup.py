@@ -1,14 +1,17 @@
-"""Removing passages that several documents share, found as content-defined chunks of lines.
+"""Removing passages that several documents share, found as overlapping chunks of lines.
 
-A rolling hash over the hashes of the last lines decides where a chunk ends, so the borders depend on
-the lines around them only and stay in place when text is inserted before a passage. A long line
-is a chunk of its own. Chunks with equal hashes are compared byte by byte before all but the
-first are removed.
+A passage is a run of whole lines. From each line with words, the shortest run that is long enough to
+be removed is a chunk, and so is the shortest one up to that line. These chunks depend on their own
+lines only, and together they cover all lines with words of any longer passage. So a passage is found
+whole, whatever stands around it. Chunks with equal hashes are compared by the SHA-256 of their bytes
+before all but the first are removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -17,53 +20,52 @@ from pyspark.sql import functions as F
 
 from bugsift.llm.corpus import read_corpus, written
 
-ROLL = 0x9E3779B97F4A7C15
-MASK = 2**64 - 1
-WINDOW = 2
-# On average every second line ends a chunk.
-BORDER = 2
 LONG_LINE = 50
 MIN_WORDS = 20
 
 
 def line_chunks(text: str) -> list[tuple[int, int, int]]:
-    """The removable chunks of ``text``: (hash, first character, end), line ends excluded.
+    """The removable chunks of ``text``: (hash, first character, end), the last line end excluded.
 
     Removable are lines of at least ``LONG_LINE`` words, and runs of two or more lines with
-    at least ``MIN_WORDS`` words. Empty lines count as lines.
+    at least ``MIN_WORDS`` words. Empty lines count as lines, but no chunk is sought from one.
     """
-    chunks: list[tuple[int, int, int]] = []
-    start = place = n_lines = n_words = 0
-    recent = [0] * WINDOW
-
-    def close(end: int) -> None:
-        if n_lines > 1 and n_words >= MIN_WORDS:
-            chunks.append((xxhash.xxh64_intdigest(text[start:end]) - 2**63, start, end))
-
-    for line in text.split("\n"):
-        end, words = place + len(line), len(line.split())
-        if words >= LONG_LINE:
-            close(place - 1)
-            chunks.append((xxhash.xxh64_intdigest(line) - 2**63, place, end))
-            start, n_lines, n_words, recent = end + 1, 0, 0, [0] * WINDOW
-        else:
-            n_lines, n_words = n_lines + 1, n_words + words
-            recent = [*recent[1:], xxhash.xxh64_intdigest(line)]
-            rolled = 0
-            for value in recent:
-                rolled = (rolled * ROLL + value) & MASK
-            if (rolled >> 32) % BORDER == 0 and n_lines > 1:
-                close(end)
-                start, n_lines, n_words = end + 1, 0, 0
-        place = end + 1
-    close(len(text))
-    return chunks
+    lines = text.split("\n")
+    words = [len(line.split()) for line in lines]
+    starts = [0, *accumulate(len(line) + 1 for line in lines)]
+    runs = {(i, i + 1) for i, n in enumerate(words) if n >= LONG_LINE}
+    end = held = 0
+    for start, n in enumerate(words):
+        while end < len(words) and (end - start < 2 or held < MIN_WORDS):
+            held, end = held + words[end], end + 1
+        if n and end - start > 1 and held >= MIN_WORDS:
+            runs.add((start, end))
+        held -= n
+    start = held = 0
+    for end, n in enumerate(words, 1):
+        held += n
+        while end - start > 2 and held - words[start] >= MIN_WORDS:
+            held, start = held - words[start], start + 1
+        if n and end - start > 1 and held >= MIN_WORDS:
+            runs.add((start, end))
+    spans = [(starts[i], starts[j] - 1) for i, j in sorted(runs)]
+    return [(xxhash.xxh64_intdigest(text[s:e]) - 2**63, s, e) for s, e in spans]
+
+
+def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, those that overlap or follow each other line by line as one."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1] + 1:
+            start, end = joined[-1][0], max(end, joined.pop()[1])
+        joined.append((start, end))
+    return joined
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
-    """``text`` without the characters of ``spans`` and the line end after each."""
+    """``text`` without the characters of ``spans``, which are in order and apart, and the line end after each."""
     kept, place = [], 0
-    for start, end in sorted(spans):
+    for start, end in spans:
         kept.append(text[place:start])
         place = end + 1
     return "".join([*kept, text[place:]])
@@ -98,46 +100,54 @@ def _repeated_chunks(chunks: DataFrame) -> DataFrame:
 
 def _equal_bytes(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """The hashes of ``repeated`` whose chunks all consist of the same bytes."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, at in zip(batch["text"], batch["at"]):
+                text, at = text.as_py(), at.as_py()
+                digests = [sha256(text[c["start"] : c["end"]].encode()).digest() for c in at]
+                hashes = pa.array([c["hash"] for c in at], pa.int64())
+                yield pa.RecordBatch.from_arrays([hashes, pa.array(digests, pa.binary())], ["hash", "digest"])
+
     places = repeated.select("key", "hash", "start", "end")
     texts = docs.select(_row_key(), "text").join(places.groupBy("key").agg(F.collect_set(F.struct("hash", "start", "end")).alias("at")), "key")
-    cut = texts.select("text", F.inline("at")).select(
-        "hash", F.expr("substring(text, start + 1, end - start)").cast("binary").alias("bytes")
-    )
-    return cut.groupBy("hash").agg(F.min("bytes").alias("a"), F.max("bytes").alias("b")).where("a = b").select("hash")
+    cut = texts.select("text", "at").mapInArrow(digest, "hash long, digest binary")
+    return cut.groupBy("hash").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a = b").select("hash")
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Each row's text without the chunks that stand earlier in the corpus.
+    """Each row's text without the passages that stand earlier in the corpus.
 
-    Of equal chunks the one with the smallest doc_id, then the first in the text, stays. Returns
-    doc_id, text, n_chunks_removed, n_chars_removed and copied_from (the sorted ids of the documents
-    that keep the removed chunks). A null text stays null. Rows equal in id and text are treated alike. If
+    Of equal chunks the one with the smallest doc_id, then the first in the text, stays; one that overlaps
+    the first in the same text stays too. Returns doc_id, text, n_chunks_removed (chunks that touch
+    count as one), n_chars_removed and copied_from (the sorted ids of the documents in which removed chunks
+    stand first). A null text stays null. Rows equal in id and text are treated alike. If
     different chunks ever share a hash, all of them stay.
     """
     repeated = _repeated_chunks(_found_chunks(docs))
     same = written(_equal_bytes(docs, repeated), "equal-chunks")
-    later = repeated.join(same, "hash").where(F.struct("doc_id", "key", "start") != F.col("first"))
+    apart = (F.col("first.key") != F.col("key")) | (F.col("first.start") + F.col("end") - F.col("start") < F.col("start"))
+    later = repeated.join(same, "hash").where((F.struct("doc_id", "key", "start") != F.col("first")) & apart)
     removals = later.groupBy("key").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("first.doc_id")).alias("copied_from")
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
+            texts, counts, sizes = [], [], []
             for text, spans in zip(batch["text"], batch["spans"]):
-                text, spans = text.as_py(), spans.as_py()
-                texts.append(without_spans(text, [(s["start"], s["end"]) for s in spans]) if spans else text)
-            yield batch.drop_columns(["text"]).append_column("text", pa.array(texts, pa.string()))
+                text, spans = text.as_py(), joined_spans([(s["start"], s["end"]) for s in spans.as_py() or ()])
+                texts.append(without_spans(text, spans) if spans else text)
+                counts.append(len(spans))
+                sizes.append(sum(end - start for start, end in spans))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(sizes, pa.int64()), batch["copied_from"]],
+                ["doc_id", "text", "n_chunks_removed", "n_chars_removed", "copied_from"],
+            )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     joined = docs.select("doc_id", "text", _row_key()).join(removals, "key", "left").drop("key")
-    schema = f"doc_id {kind}, spans array<struct<start: int, end: int>>, copied_from array<{kind}>, text string"
-    return joined.mapInArrow(cut, schema).select(
-        "doc_id", "text",
-        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_chunks_removed"),
-        F.coalesce(F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)"), F.lit(0)).alias("n_chars_removed"),
-        "copied_from",
-    )
+    return joined.mapInArrow(cut, f"doc_id {kind}, text string, n_chunks_removed long, n_chars_removed long, copied_from array<{kind}>")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
