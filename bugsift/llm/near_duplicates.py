@@ -184,9 +184,15 @@ def _pairs_with_typical(shared: DataFrame, classes: DataFrame, percent: int) ->
 
 
 def _pairs_still_apart(shared: DataFrame, classes: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
-    """All pairs of classes that pass the filters and are in different components so far."""
+    """All pairs of classes that pass the filters and are in different components so far.
+
+    The classes of one group share their whole prefix, also if no other group has a part of it. So each group
+    with several classes stands for a shingle of theirs, unless its sets are so small that only equal ones link.
+    """
+    groups = classes.groupBy("bunch", "n").count().where((F.col("count") > 1) & ((100 + percent) * (F.col("n") - 1) >= 2 * percent * F.col("n")))
     held = (
-        shared.drop("n")
+        shared.select("shingle", "bunch", "place")
+        .union(groups.select("bunch", "bunch", F.lit(0)))
         .join(classes.select("class", "bunch", "n"), "bunch")
         .join(linked.withColumnRenamed("node", "class"), "class", "left")
         .withColumn("component", F.coalesce("component", "class"))
