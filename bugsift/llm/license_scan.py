@@ -1,10 +1,12 @@
 """Finding licence notices by an exact set-similarity join with templates.
 
-A text block (a line) matches a template if it holds at least a given share of the template's
-distinct words. The words of templates are ordered by how many documents use them, rarest first. A
+A text block matches a template if it holds at least a given share of the template's distinct
+words, and those that tell licences apart in any case. Blocks are the lines and, since notices are often
+wrapped, all stretches of words about as long as the template, over line ends. The words of templates are ordered by how many documents use them, rarest first. A
 block can only match if it has one of a template's first words in this order (prefix filter), enough
 words at all (length filter), and enough words left from the first shared one on (positional filter);
-the few pairs that remain are compared in full. No matching pair is lost.
+the few pairs that remain are compared in full. A text is compared as one block first, since none of
+its blocks can match if it doesn't. No matching pair is lost.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +41,8 @@ PHRASES = (
     ("gpl", (b"general", b"public", b"license")),
 )
 THRESHOLD = 0.8
+# Words that tell licences apart: a block needs those of a template, however many others it holds.
+TELLING = frozenset({b"apache", b"mit", b"general", b"nc"})
 
 
 def words_in(text: str) -> list[bytes]:
@@ -50,6 +55,7 @@ class TemplateIndex:
 
     def __init__(self, templates, frequencies: dict[bytes, int], threshold: float = THRESHOLD):
         self.sets = [(label, frozenset(words_in(text))) for label, text in templates]
+        self.room = [math.ceil(len(words_in(text)) / threshold) for _, text in templates]
         words = {w for _, words in self.sets for w in words}
         self.order = {w: i for i, w in enumerate(sorted(words, key=lambda w: (frequencies.get(w, 0), w)))}
         self.prefixes: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
@@ -59,20 +65,47 @@ class TemplateIndex:
             for place, word in enumerate(ordered[: len(ordered) - self.needed[i] + 1]):
                 self.prefixes[word].append((i, place))
 
-    def match(self, block: set[bytes]) -> dict[str, float]:
-        """The labels whose templates the words of ``block`` hold, with the largest share held."""
+    def match(self, block: set[bytes]) -> dict[int, float]:
+        """The templates that the words of ``block`` match, with the share held of each."""
         known = sorted(block & self.order.keys(), key=self.order.__getitem__)
-        found: dict[str, float] = {}
+        found: dict[int, float] = {}
         tried = set()
         for block_place, word in enumerate(known):
             for i, place in self.prefixes.get(word, ()):
-                label, words = self.sets[i]
+                words = self.sets[i][1]
                 left = min(len(words) - place, len(known) - block_place)
                 if i in tried or len(block) < self.needed[i]:
                     continue
                 tried.add(i)
-                if left >= self.needed[i] and len(shared := words.intersection(known)) >= self.needed[i]:
-                    found[label] = max(found.get(label, 0.0), len(shared) / len(words))
+                if left >= self.needed[i] and words & TELLING <= block and len(shared := words.intersection(known)) >= self.needed[i]:
+                    found[i] = len(shared) / len(words)
+        return found
+
+    def match_stretches(self, i: int, words: list[bytes]) -> float:
+        """The largest share of template ``i`` that a stretch of ``words`` holds, 0 if none matches."""
+        template = self.sets[i][1]
+        places = [place for place, word in enumerate(words) if word in template]
+        held: Counter[bytes] = Counter()
+        first = most = 0
+        for place in places:
+            held[words[place]] += 1
+            while place - places[first] >= self.room[i]:
+                held[words[places[first]]] -= 1
+                first += 1
+            kinds = {word for word, n in held.items() if n}
+            if len(kinds) >= self.needed[i] and template & TELLING <= kinds:
+                most = max(most, len(kinds))
+        return most / len(template)
+
+    def labels(self, text: str, words: list[bytes]) -> dict[str, float]:
+        """The labels whose templates a block of ``text`` matches, with the largest share held."""
+        found: dict[str, float] = {}
+        if possible := self.match(set(words)):
+            shares = [(i, self.match_stretches(i, words)) for i in possible]
+            for i, share in chain(shares, *(self.match(set(words_in(line))).items() for line in text.split("\n"))):
+                if share:
+                    label = self.sets[i][0]
+                    found[label] = max(found.get(label, 0.0), share)
         return found
 
 
@@ -108,7 +141,7 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = THRES
     Returns doc_id, n_words, n_base, first_word and last_word (number of named-licence phrases and
     the smallest and largest place of one, null without any), base_labels (from phrases), labels (also
     from templates), both sorted and comma-joined, and score (the largest share of a template
-    held by a line; 1 for a phrase).
+    held by a block; 1 for a phrase).
     """
     universe = frozenset(w for _, text in templates for w in words_in(text))
     index = TemplateIndex(templates, word_frequencies(docs, universe), threshold)
@@ -119,11 +152,7 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = THRES
 
     def scan_text(text: str) -> tuple:
         words = words_in(text)
-        found: dict[str, float] = {}
-        if not index.prefixes.keys().isdisjoint(words):
-            for line in text.split("\n"):
-                for label, share in index.match(set(words_in(line))).items():
-                    found[label] = max(found.get(label, 0.0), share)
+        found = index.labels(text, words)
         places = phrase_places(words) if b"license" in words else []
         base = {label for _, label in places}
         starts = [start for start, _ in places]
