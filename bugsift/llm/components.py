@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bugsift.llm.corpus import written
+from bugsift.llm.corpus import Workspace
 
 
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
@@ -30,12 +30,16 @@ def components(links: DataFrame) -> DataFrame:
     """
     first, second = links.columns
     a, b = F.greatest(first, second).alias("a"), F.least(first, second).alias("b")
-    stars, before = written(links.select(a, b).where("a != b").distinct(), "links"), None
+    work = Workspace(links.sparkSession)
+    stars, before = work.write(links.select(a, b).where("a != b").distinct(), "links"), None
     while True:
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+            named = stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 stars.select("b", "b").distinct()
             )
+            return work.finish(named, "components")
         before = state
-        stars = written(_to_smallest(_to_smallest(stars, larger=True), larger=False), "links")
+        turned = work.write(_to_smallest(_to_smallest(stars, larger=True), larger=False), "links")
+        work.remove(stars)
+        stars = turned

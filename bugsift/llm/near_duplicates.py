@@ -9,7 +9,8 @@ to their members, and these are compared by their whole sets.
 A family of thousands of copies shares its shingles, so comparing all pairs is out of the question. Each
 group is first compared with the most typical group of its shingles only, which already connects
 most copies. Then every remaining pair of texts that are not yet connected is compared, so that no
-link between components is missed.
+link between components is missed. A small parity bitmap of each set travels with it and refuses nearly
+all pairs that are not similar inside the join itself, so that they are never written.
 """
 
 from __future__ import annotations
@@ -24,14 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from bugsift.llm.components import components
-from bugsift.llm.corpus import read_corpus, written
+from bugsift.llm.corpus import Workspace, read_corpus
 
 SHINGLE = 5
 PERCENT = 75
 # A shingle in at least this share of all texts is common. There are at most (shingles per text) / share of them.
 COMMON_SHARE = 1e-4
 KEY_SLOTS = 2**20
-BITMAP_WORDS = 64
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -51,7 +51,36 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique((mixed ^ (mixed >> np.uint64(32))).view(np.int64))
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def parity_bitmap(held: np.ndarray) -> np.ndarray:
+    """A set of shingles as longs: each bit tells whether an odd number of them falls into its bucket.
+
+    There are as many buckets as shingles, rounded up to a power of two (64 at least). A bit in which
+    two bitmaps differ stands for a shingle that only one of the sets has, so the number of such bits never
+    exceeds the number of such shingles.
+    """
+    buckets = 1 << max(6, int(len(held) - 1).bit_length())
+    odd = np.bincount(held & (buckets - 1), minlength=buckets).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
+def may_be_similar(bits: str, n: str, other_bits: str, other_n: str, percent: int) -> Column:
+    """Whether two parity bitmaps allow a similarity of ``percent``: of all shingles few enough differ."""
+
+    def folded(own: str, other: str) -> Column:
+        half = F.size(own).bitwiseAND(F.lit(-2)) / 2
+        half = half.cast("int")
+        shorter = F.zip_with(F.slice(own, F.lit(1), half), F.slice(own, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(own) > F.size(other), shorter).otherwise(F.col(own))
+
+    differing = F.aggregate(
+        F.zip_with(folded(bits, other_bits), folded(other_bits, bits), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0),
+        lambda total, k: total + F.coalesce(k, F.lit(0)),
+    )
+    return (100 + percent) * differing <= (100 - percent) * (F.col(n) + F.col(other_n))
+
+
+def common_shingles(docs: DataFrame, work: Workspace) -> tuple[np.ndarray, np.ndarray]:
     """The common shingles and how many texts hold them, by lossy counting over all texts.
 
     Each batch reports the shingles that it holds more than once, so a count may be a little
@@ -68,23 +97,24 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 ["shingle", "n"],
             )
 
-    counted = written(
+    counted = work.write(
         docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")),
         "shingle-counts",
     )
     total = counted.where("shingle is null").agg(F.sum("n")).first()[0] or 0
     common = counted.where(F.col("shingle").isNotNull() & (F.col("n") >= COMMON_SHARE * total)).toPandas()
+    work.remove(counted)
     common = common.sort_values("shingle")
     return common["shingle"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
 
 
-def profiles(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def profiles(docs: DataFrame, work: Workspace, percent: int = PERCENT) -> DataFrame:
     """What the join needs to know of each text.
 
-    doc_id, key (hash of the text), n (set size), digest (of the set), bunch (hash of prefix and size) and
+    doc_id, key (hash of the text), n (set size), digest and bits (of the set), bunch (hash of prefix and size) and
     the prefix shingles with their places, apart for rare and common ones; row numbers the rows.
     """
-    shingle, times = common_shingles(docs)
+    shingle, times = common_shingles(docs, work)
     order = docs.sparkSession.sparkContext.broadcast((shingle, times))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +124,7 @@ def profiles(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             for text in batch["text"]:
                 held = shingles(text.as_py())
                 n = len(held)
-                digest = xxhash.xxh3_128_digest(held.tobytes())
+                digest, bits = xxhash.xxh3_128_digest(held.tobytes()), parity_bitmap(held)
                 n_common = np.zeros(n, dtype=np.int64)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, held), len(common) - 1)
@@ -103,18 +133,18 @@ def profiles(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 prefix = held[: n - -(-percent * n // 100) + 1]
                 n_rare = min(len(prefix), int((n_common == 0).sum()))
                 bunch = xxhash.xxh64_intdigest(prefix.tobytes(), n) - 2**63
-                rows.append((n, digest, bunch, prefix[:n_rare], prefix[n_rare:]))
-            columns = list(zip(*rows)) or [()] * 5
-            types = [pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                rows.append((n, digest, bits, bunch, prefix[:n_rare], prefix[n_rare:]))
+            columns = list(zip(*rows)) or [()] * 6
+            types = [pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             arrays = [pa.array(c, t) for c, t in zip(columns, types)]
-            names = ["doc_id", "key", "n", "digest", "bunch", "rare", "common"]
+            names = ["doc_id", "key", "n", "digest", "bits", "bunch", "rare", "common"]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], *arrays], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, key long, n int, digest binary, bunch long, rare array<long>, common array<long>"
+    schema = f"doc_id {kind}, key long, n int, digest binary, bits array<long>, bunch long, rare array<long>, common array<long>"
     keyed = docs.select("doc_id", "text", text_key(F.col("text")))
     found = keyed.mapInArrow(profile, schema)
-    return written(found.withColumn("row", F.monotonically_increasing_id()), "shingle-profiles")
+    return work.write(found.withColumn("row", F.monotonically_increasing_id()), "shingle-profiles")
 
 
 def text_key(text: Column) -> Column:
@@ -127,7 +157,7 @@ def may_link(n: str, place: str, other_n: str, other_place: str, percent: int) -
     return (100 + percent) * left >= percent * (F.col(n) + F.col(other_n))
 
 
-def shared_prefixes(found: DataFrame, percent: int = PERCENT) -> DataFrame:
+def shared_prefixes(found: DataFrame, work: Workspace, percent: int = PERCENT) -> DataFrame:
     """The prefix shingles over which a group may link with another one: shingle, bunch, n, place.
 
     Common shingles are shared anyway. Only rare ones, whose groups are few by definition, are
@@ -146,19 +176,22 @@ def shared_prefixes(found: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     common = found.select("bunch", "n", F.size("rare").alias("before"), F.posexplode("common").alias("i", "shingle"))
     common = common.select("shingle", "bunch", "n", (F.col("before") + F.col("i")).alias("place"))
-    held = written(rare.union(common).distinct(), "shared-shingles")
+    held = work.write(rare.union(common).distinct(), "shared-shingles")
 
     smallest = held.groupBy("shingle").agg(F.min("n").alias("m"), F.min("bunch").alias("least"), F.max("bunch").alias("most"))
     partner = F.greatest(F.col("m"), F.col("n") * percent / 100)
-    held = written(
+    linkable = work.write(
         held.join(smallest.where("least < most"), "shingle")
         .where((100 + percent) * (F.col("n") - F.col("place")) >= percent * (F.col("n") + partner))
         .select("shingle", "bunch", "n", "place"),
         "linkable-shingles",
     )
-    others = held.select(F.col("shingle").alias("_s"), F.col("bunch").alias("_b"), F.col("n").alias("_n"), F.col("place").alias("_p"))
+    work.remove(held)
+    others = linkable.select(F.col("shingle").alias("_s"), F.col("bunch").alias("_b"), F.col("n").alias("_n"), F.col("place").alias("_p"))
     passes = (F.col("shingle") == F.col("_s")) & (F.col("bunch") != F.col("_b")) & may_link("n", "place", "_n", "_p", percent)
-    return written(held.join(others, passes, "left_semi"), "shared-prefixes")
+    shared = work.write(linkable.join(others, passes, "left_semi"), "shared-prefixes")
+    work.remove(linkable)
+    return shared
 
 
 def _pairs_with_typical(shared: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -183,7 +216,9 @@ def _pairs_with_typical(shared: DataFrame, classes: DataFrame, percent: int) ->
     return to_head.union(to_typical).where("class != other").distinct()
 
 
-def _pairs_still_apart(shared: DataFrame, classes: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+def _pairs_still_apart(
+    shared: DataFrame, classes: DataFrame, linked: DataFrame, work: Workspace, percent: int
+) -> DataFrame:
     """All pairs of classes that pass the filters and are in different components so far.
 
     The classes of one group share their whole prefix, also if no other group has a part of it. So each group
@@ -198,22 +233,23 @@ def _pairs_still_apart(shared: DataFrame, classes: DataFrame, linked: DataFrame,
         .withColumn("component", F.coalesce("component", "class"))
     )
     mixed = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    held = written(held.join(mixed.select("shingle"), "shingle"), "unconnected")
+    held = work.write(held.join(mixed.select("shingle"), "shingle"), "unconnected")
+    # The bitmaps join last, so that they pass one shuffle only.
+    held = held.join(classes.select("class", "bits"), "class")
     others = held.select(
-        "shingle", F.col("class").alias("other"), F.col("component").alias("theirs"), F.col("n").alias("m"), F.col("place").alias("at")
+        "shingle",
+        F.col("class").alias("other"),
+        F.col("component").alias("theirs"),
+        F.col("n").alias("m"),
+        F.col("place").alias("at"),
+        F.col("bits").alias("their_bits"),
     )
     apart = (F.col("component") < F.col("theirs")) & may_link("n", "place", "m", "at", percent)
+    apart = apart & may_be_similar("bits", "n", "their_bits", "m", percent)
     return held.join(others, "shingle").where(apart).select("class", "other").distinct()
 
 
-def bitmap(held: np.ndarray) -> np.ndarray:
-    """A set of shingles as ``BITMAP_WORDS`` longs, in which each shingle sets one bit."""
-    bits = np.zeros(64 * BITMAP_WORDS, dtype=np.uint8)
-    bits[held % len(bits)] = 1
-    return np.packbits(bits).view(np.int64)
-
-
-def shingle_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, work: Workspace) -> DataFrame:
     """The whole shingle sets of the classes in ``pairs``, from one text of each.
 
     Few texts are needed, so the others are dropped before the shuffle: every key falls into one of
@@ -222,39 +258,35 @@ def shingle_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataF
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t.as_py()) for t in batch["text"]]
-            held, bits = pa.array(sets, pa.list_(pa.int64())), pa.array(map(bitmap, sets), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["class"], held, bits], ["class", "held", "bits"])
+            held = pa.array([shingles(t.as_py()) for t in batch["text"]], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["class"], held], ["class", "held"])
 
     wanted = pairs.select("class").union(pairs.select("other")).distinct()
-    keys = written(classes.join(wanted, "class", "left_semi").select("class", "key", F.col("doc_id").alias("_id")), "wanted-texts")
+    keys = work.write(classes.join(wanted, "class", "left_semi").select("class", "key", F.col("doc_id").alias("_id")), "wanted-texts")
     slot = F.pmod("key", F.lit(KEY_SLOTS)).alias("slot")
     texts = docs.select("doc_id", "text", text_key(F.col("text")))
     texts = texts.join(F.broadcast(keys.select(slot).distinct()), F.pmod("key", F.lit(KEY_SLOTS)) == F.col("slot"), "left_semi")
     texts = texts.join(keys, "key").where(F.col("doc_id").eqNullSafe(F.col("_id"))).select("class", "text")
-    return written(texts.mapInArrow(collect, "class long, held array<long>, bits array<long>"), "shingle-sets")
+    sets = work.write(texts.mapInArrow(collect, "class long, held array<long>"), "shingle-sets")
+    work.remove(keys)
+    return sets
 
 
-def verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, work: Workspace, percent: int = PERCENT) -> DataFrame:
     """The ``pairs`` (class, other) whose whole sets are similar enough."""
-    pairs = written(pairs, "candidate-pairs")
-    sets = shingle_sets(docs, classes, pairs)
-    small = sets.select("class", F.size("held").alias("n"), "bits")
-    others = small.select(F.col("class").alias("other"), F.col("n").alias("m"), F.col("bits").alias("b"))
-    # Each bit that only one bitmap has stands for a shingle that the other set lacks. This bound settles
-    # most pairs, so that whole sets are sent for few.
-    only = lambda x, y: F.aggregate(
-        F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda total, k: total + k
-    )
-    most = F.least(F.col("n") - only("bits", "b"), F.col("m") - only("b", "bits"))
-    near = pairs.join(small, "class").join(others, "other")
-    near = written(near.where((100 + percent) * most >= percent * (F.col("n") + F.col("m"))).select("class", "other"), "near-pairs")
+    small = classes.select("class", "n", "bits")
+    others = small.select(F.col("class").alias("other"), F.col("n").alias("m"), F.col("bits").alias("their_bits"))
+    # The bitmaps settle most pairs, so that whole sets are sent for few.
+    near = pairs.join(small, "class").join(others, "other").where(may_be_similar("bits", "n", "their_bits", "m", percent))
+    near = work.write(near.select("class", "other"), "near-pairs")
 
-    sets = sets.select("class", "held")
+    sets = shingle_sets(docs, classes, near, work)
     both = near.join(sets, "class").join(sets.select(F.col("class").alias("other"), F.col("held").alias("theirs")), "other")
     common = F.size(F.array_intersect("held", "theirs"))
     enough = (100 + percent) * common >= percent * (F.size("held") + F.size("theirs"))
-    return written(both.where(enough).select("class", "other"), "links")
+    links = work.write(both.where(enough).select("class", "other"), "links")
+    work.remove(near, sets)
+    return links
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -264,37 +296,38 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
     row of ``docs``. A text without words has no shingles and stays alone. Rows with a null id link like
     others but never name a component unless no other row is in it.
     """
-    found = profiles(docs, percent)
+    work = Workspace(docs.sparkSession)
+    found = profiles(docs, work, percent)
     with_words = found.where("n > 0")
-    first = F.min(F.struct("row", "doc_id", "key"))
-    classes = written(
-        with_words.groupBy("digest", "n", "bunch")
+    shared = shared_prefixes(with_words, work, percent)
+    rows = work.write(found.select("doc_id", "key", "n", "digest", "bits", "bunch", "row"), "shingle-digests")
+    work.remove(found)
+    first = F.min(F.struct("row", "doc_id", "key", "bits"))
+    classes = work.write(
+        rows.where("n > 0")
+        .groupBy("digest", "n", "bunch")
         .agg(first.alias("f"), F.min("doc_id").alias("least_id"))
-        .select(F.col("f.row").alias("class"), "f.doc_id", "f.key", "digest", "n", "bunch", "least_id"),
+        .select(F.col("f.row").alias("class"), "f.doc_id", "f.key", "f.bits", "digest", "n", "bunch", "least_id"),
         "shingle-classes",
     )
-    shared = shared_prefixes(with_words, percent)
     active = classes.join(shared.select("bunch").distinct(), "bunch", "left_semi")
     crowded = classes.groupBy("bunch").agg(F.count("*").alias("k")).where("k > 1")
-    active = written(active.union(classes.join(crowded, "bunch", "left_semi")).distinct(), "active-classes")
+    active = work.write(active.union(classes.join(crowded, "bunch", "left_semi")).distinct(), "active-classes")
 
-    links = verified(docs, active, _pairs_with_typical(shared, active, percent), percent)
-    apart = _pairs_still_apart(shared, active, components(links), percent)
-    links = links.union(verified(docs, active, apart, percent))
+    links = verified(docs, active, _pairs_with_typical(shared, active, percent), work, percent)
+    apart = work.write(_pairs_still_apart(shared, active, components(links), work, percent), "pairs-apart")
+    links = links.union(verified(docs, active, apart, work, percent))
 
     linked = classes.join(components(links), F.col("class") == F.col("node"), "left")
-    linked = written(linked.select("digest", "least_id", F.coalesce("component", "class").alias("component")), "components")
+    linked = work.write(linked.select("digest", "least_id", F.coalesce("component", "class").alias("component")), "components")
     named = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    ids = written(linked.join(named, "component").select("digest", "component_id"), "component-ids")
-    return (
-        found.select("doc_id", "n", "digest")
-        .join(ids, "digest", "left")
-        .select(
-            "doc_id",
-            F.col("n").cast("long").alias("n_shingles"),
-            F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        )
+    ids = work.write(linked.join(named, "component").select("digest", "component_id"), "component-ids")
+    result = rows.join(ids, "digest", "left").select(
+        "doc_id",
+        F.col("n").cast("long").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
+    return work.finish(result, "near-duplicates")
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
