@@ -29,6 +29,8 @@ COVERED_PERCENT = 80
 SCALE = 1_000_000
 # The words that one task counts before it passes them on.
 DISTINCT_WORDS = 300_000
+# The text positions that one task advances at a time.
+POSITIONS = 2**20
 UNKNOWN_LANGUAGE = "und"
 # Marks that end a piece become line feeds, tabs become blanks.
 MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
@@ -125,9 +127,12 @@ def extension_counts(texts: DataFrame, trie: Trie) -> DataFrame:
             words = np.asarray(texts.flatten())
             # A gap after each text, so that no phrase runs on into the next one.
             words = np.insert(words, np.cumsum(np.asarray(texts.value_lengths().fill_null(0))), -1)
-            found, times = np.unique(sent.value.extensions(words), return_counts=True)
-            arrays = [(found >> 32).astype(np.int32), (found & 0xFFFFFFFF).astype(np.int32), times.astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["state", "next", "n"])
+            for start in range(0, len(words), POSITIONS):
+                # Candidates that start in this part may end a few words after it.
+                part = words[start : start + POSITIONS + len(sent.value.levels) + 1]
+                found, times = np.unique(sent.value.extensions(part), return_counts=True)
+                arrays = [(found >> 32).astype(np.int32), (found & 0xFFFFFFFF).astype(np.int32), times.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["state", "next", "n"])
 
     return texts.mapInArrow(count, "state int, next int, n long").groupBy("state", "next").agg(F.sum("n").alias("n"))
 

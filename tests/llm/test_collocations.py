@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from bugsift.llm.collocations import collocations
+import numpy as np
+
+from bugsift.llm.collocations import Trie, collocations
 
 
 def direct(rows, min_count, top):
@@ -43,3 +45,11 @@ def test_equals_a_direct_count(spark):
     assert {(r["lang"], r["rank"]): tuple(r)[2:] for r in found} == direct(rows, 5, 40)
     assert collocations(docs.limit(0)).count() == 0
     assert collocations(docs.where("text is null")).count() == 0
+
+
+def test_parts_of_a_text_give_the_candidates_of_the_whole():
+    trie = Trie()
+    trie.add_level(np.array([0, 1, 2]), np.array([1, 2, 0]))
+    words = np.random.default_rng(1).integers(-1, 4, 5000)
+    parts = [trie.extensions(words[i : i + 100 + 2]) for i in range(0, len(words), 100)]
+    assert np.array_equal(np.concatenate(parts), trie.extensions(words))
