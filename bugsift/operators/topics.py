@@ -7,12 +7,14 @@ exceed 1. The topic terms feed the y coordinate of each report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.functions.ranking import dense_index
 from bugsift.operators.features import to_ml_vectors
-from bugsift.session import checkpoint_root
+from bugsift.operators.vocabulary import decode_terms
+from bugsift.session import checkpoint_root, fresh_folder
 
 DEFAULT_TOPICS = 5
 DEFAULT_ITERATIONS = 30
@@ -74,20 +76,32 @@ def topic_summary(model, max_terms: int = 10) -> DataFrame:
     )
 
 
+def topic_term_weights(model, spark: SparkSession) -> DataFrame:
+    """(topic, term_id, weight): the probability of every term in every topic, from the saved model's files.
+
+    The model keeps one row of topic counts per term of the reports; term t has the vertex id -1 - t.
+    """
+    folder = fresh_folder(spark, "topic-model")
+    model.save(folder)
+    data = f"{folder}/oldModel/data"
+    counts = spark.read.parquet(f"{data}/topicCounts").where("id < 0")
+    counts = counts.select((-1 - F.col("id")).cast("int").alias("term_id"), F.posexplode(vector_to_array("topicWeights")).alias("topic", "n"))
+    totals = spark.read.parquet(f"{data}/globalTopicTotals")
+    totals = totals.select(F.posexplode(vector_to_array("globalTopicTotals")).alias("topic", "total"))
+    return counts.join(F.broadcast(totals), "topic").select("topic", "term_id", (F.col("n") / F.col("total")).alias("weight"))
+
+
 def describe_topics(model, vocabulary: DataFrame, vocabulary_size: int, k: int = DEFAULT_TOPICS) -> DataFrame:
-    """Each topic's top V div k terms with weights, decoded to terms: (topic, rank, term, weight)."""
-    top = max(1, vocabulary_size // k)
-    described = model.describeTopics(top).select(
-        F.col("topic").cast("int").alias("topic"),
-        F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "e"),
-    )
-    flat = described.select(
-        "topic",
-        (F.col("rank") + 1).cast("int").alias("rank"),
-        F.col("e.termIndices").cast("int").alias("term_id"),
-        F.col("e.termWeights").alias("weight"),
-    )
-    return flat.join(vocabulary.select("term_id", "term"), "term_id").select("topic", "rank", "term", "weight")
+    """Each topic's top V div k terms with weights, decoded to terms: (topic, rank, term, weight).
+
+    Ranks count from 1, equal weights by term. The terms are ranked as a distributed table.
+    """
+    weights = topic_term_weights(model, vocabulary.sparkSession)
+    ranked = dense_index(weights, [F.col("topic"), F.col("weight").desc(), F.col("term_id")], name="place")
+    first = F.broadcast(ranked.groupBy("topic").agg(F.min("place").alias("first")))
+    ranked = ranked.join(first, "topic").withColumn("rank", F.col("place") - F.col("first") + 1)
+    top = ranked.where(F.col("rank") <= vocabulary_size // k)
+    return decode_terms(top, vocabulary).select("topic", F.col("rank").cast("int").alias("rank"), "term", "weight")
 
 
 def fitted_topic_terms(described: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.operators import classify as NB
+from bugsift.operators import solutions
 from bugsift.operators import templates as TM
 from bugsift.plans.report_model import ReportModel
 from bugsift.session import fresh_folder
@@ -59,6 +60,13 @@ def suggest_assignee(spark: SparkSession, tables_dir: str) -> DataFrame:
     return NB.suggest_assignee(run.predictions(), run.assignees_by_cluster())
 
 
+def suggest_solution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each open report with the most similar resolved report and its resolution."""
+    return solutions.suggest_solution(
+        tables.reports(spark, tables_dir), tables.history(spark, tables_dir), tables.word_lists(spark, tables_dir)
+    )
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = TM.summary_lines(tables.history(spark, tables_dir))
     return lines, tables.templates(spark, tables_dir).select("template_id", "line")

@@ -75,23 +75,19 @@ def stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw word counts in 5-minute event-time windows sliding every 10 seconds, over all records."""
+    """Raw word counts in 5-minute event-time windows sliding every 10 seconds, over all records.
+
+    Each micro-batch adds its own counts per 10-second pane, and reading sums them into windows. So the stream keeps no
+    state, writes nothing twice, and a late record still counts in all of its windows.
+    """
     out = fresh_folder(spark, "stream-word-counts")
-    counts = S.windowed_counts(S.raw_words(S.table_feed(tables_dir).read(spark)))
 
-    # Complete mode hands over the whole result each batch; the reader takes the last batch.
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(S.batch_writer(out, lambda result, _: {"counts": result}))
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return S.read_latest_batch(
-        spark, out, "counts", ("window_start", "window_end", "word", "n"),
-        "window_start timestamp, window_end timestamp, word string, n bigint",
-    )
+    def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        return {"panes": S.pane_counts(S.raw_words(batch))}
+
+    S.run_batches(S.table_feed(tables_dir).read(spark), out, build, f"{out}/_checkpoint").awaitTermination()
+    panes = S.read_output(spark, out, "panes", ("pane_start", "word", "n"), "pane_start timestamp, word string, n bigint")
+    return S.windows_of_panes(panes)
 
 
 def stream_word_counts_watermarked(spark: SparkSession, tables_dir: str, delay: str = "10 minutes") -> DataFrame:

@@ -132,6 +132,20 @@ def windowed_counts(words: DataFrame) -> DataFrame:
     )
 
 
+def pane_counts(words: DataFrame) -> DataFrame:
+    """(pane_start, word, n): word counts in panes as long as one slide of the windows."""
+    pane = F.window("timestamp", WINDOW_SLIDE)["start"].alias("pane_start")
+    return words.groupBy(pane, "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def windows_of_panes(panes: DataFrame) -> DataFrame:
+    """The counts of ``windowed_counts`` from those of panes, however many rows a pane and word have."""
+    summed = panes.groupBy("pane_start", "word").agg(F.sum("n").alias("n"))
+    spread = summed.select(F.window("pane_start", WINDOW_LENGTH, WINDOW_SLIDE).alias("window"), "word", "n")
+    counted = spread.groupBy("window", "word").agg(F.sum("n").alias("n"))
+    return counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "n")
+
+
 def batch_writer(out_dir: str, build: Callable[[DataFrame, int], dict[str, DataFrame]]):
     """foreachBatch function writing each named output of a batch to a new attempt folder."""
 
