@@ -96,5 +96,9 @@ def matching_rules(token: Column, include_email_hyphen: bool = False) -> Column:
 
 
 def space_words(text: Column) -> Column:
-    """Words of a line: drop trailing spaces, then split at each single space."""
-    return F.split(F.rtrim(text), " ", -1)
+    """Words of a line: drop trailing spaces, then split at each single space.
+
+    A line of nothing but spaces has no words; the empty line has one, the empty word.
+    """
+    words = F.split(F.rtrim(text), " ", -1)
+    return F.when((text != "") & (F.rtrim(text) == ""), F.slice(words, 1, 0)).otherwise(words)

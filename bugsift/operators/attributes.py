@@ -73,7 +73,9 @@ def resolved_reports(reports: DataFrame, status: str = RESOLVED) -> DataFrame:
 
 
 def _pick(attribute: str, pick: str) -> Column:
-    value = F.when(F.col("attribute") == attribute, F.struct("changed_at", "what"))
+    # A change without a time comes last when the first one is sought, and never counts as the latest.
+    changed_at = F.coalesce("changed_at", F.lit(2**63 - 1)).alias("changed_at") if pick == "first" else F.col("changed_at")
+    value = F.when(F.col("attribute") == attribute, F.struct(changed_at, "what"))
     chosen = F.min(value) if pick == "first" else F.max(value)
     return chosen.getField("what").alias(attribute)
 

@@ -99,7 +99,8 @@ def train_naive_bayes(
         F.col("cluster").cast("int").alias("cluster"),
         F.col("n_c").cast("long").alias("n_c"),
         F.log((F.col("n_c") + smoothing) / F.lit(n + n_classes * smoothing)).alias("log_prior"),
-        F.log(F.coalesce("_K", F.lit(0)) + F.lit(size * smoothing)).alias("log_norm"),
+        # Without any term in training, the priors alone decide.
+        F.coalesce(F.log(F.coalesce("_K", F.lit(0)) + F.lit(size * smoothing)), F.lit(0.0)).alias("log_norm"),
     )
     return NaiveBayesModel(
         classes=classes,

@@ -41,13 +41,16 @@ def ingest_reports_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.ingest_reports_inferred(tables.export_lines(spark, tables_dir))
 
 
-def merge_export_reports(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+def merge_export_reports(
+    spark: SparkSession, tables_dir: str, table_dir: str | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """Upsert the export's headers into the reports table and publish it as a new snapshot.
 
     Continues from the newest snapshot in ``table_dir``, or from the reports of ``tables_dir`` if there is none.
+    ``lines`` (file, line_no, line) holds the export, by default the table ``export_lines``.
     """
     table_dir = table_dir or fresh_folder(spark, "reports-table")
-    incoming = E.ingest_reports(tables.export_lines(spark, tables_dir))
+    incoming = E.ingest_reports(lines if lines is not None else tables.export_lines(spark, tables_dir))
     incoming.quarantine.write.mode("errorifexists").parquet(f"{table_dir}/_quarantine/{uuid.uuid4().hex}")
     current = snapshots.read_latest(spark, table_dir) if snapshots.latest(spark, table_dir) else tables.reports(spark, tables_dir)
     merged = E.merge_reports(current, incoming.rows)
@@ -55,13 +58,16 @@ def merge_export_reports(spark: SparkSession, tables_dir: str, table_dir: str |
     return snapshots.read_latest(spark, table_dir)
 
 
-def append_export_history(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+def append_export_history(
+    spark: SparkSession, tables_dir: str, table_dir: str | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """Append the export's change rows to the history table without repeated rows; stored by attribute.
 
     Continues from the newest snapshot in ``table_dir``, or from the history of ``tables_dir`` if there is none.
+    ``lines`` (file, line_no, line) holds the export, by default the table ``export_lines``.
     """
     table_dir = table_dir or fresh_folder(spark, "history-table")
-    incoming = E.ingest_history(tables.export_lines(spark, tables_dir))
+    incoming = E.ingest_history(lines if lines is not None else tables.export_lines(spark, tables_dir))
     incoming.quarantine.write.mode("errorifexists").parquet(f"{table_dir}/_quarantine/{uuid.uuid4().hex}")
     current = snapshots.read_latest(spark, table_dir) if snapshots.latest(spark, table_dir) else tables.history(spark, tables_dir)
     appended = E.append_history(current, incoming.rows)

@@ -14,7 +14,7 @@ texts AS (
 ),
 split_texts AS (
   SELECT source, id,
-         CASE WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(line, ' '), ' ') END AS words
+         CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(line, ' '), ' ') END AS words
   FROM texts
 ),
 words AS (

@@ -35,21 +35,25 @@ class ReportModel:
         min_support: float = P.DEFAULT_MIN_SUPPORT,
         topics: int = TP.DEFAULT_TOPICS,
         persist: bool = True,
+        reports: DataFrame | None = None,
+        history: DataFrame | None = None,
     ):
+        """``reports`` and ``history`` stand in for the tables of those names, such as newer versions of them."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.min_support = min_support
         self.topics = topics
         self.persist = persist
+        self._reports, self._history = reports, history
 
     # inputs
     @cached_property
     def reports(self) -> DataFrame:
-        return tables.reports(self.spark, self.tables_dir)
+        return self._reports if self._reports is not None else tables.reports(self.spark, self.tables_dir)
 
     @cached_property
     def history(self) -> DataFrame:
-        return tables.history(self.spark, self.tables_dir)
+        return self._history if self._history is not None else tables.history(self.spark, self.tables_dir)
 
     @cached_property
     def words(self) -> DataFrame:

@@ -111,12 +111,10 @@ def stream_word_counts_watermarked(spark: SparkSession, tables_dir: str, delay:
 
 
 def stream_route_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route each arriving report to a cluster and a likely assignee with the batch-trained model."""
+    """Route each arriving report to a cluster and a likely assignee with the stored, batch-trained model."""
     out = fresh_folder(spark, "stream-route")
-    run = ClassifierRun(spark, tables_dir, model_dir=f"{out}/model")
-    assignees_path = f"{out}/model/assignees"
-    run.assignees_by_cluster().write.mode("errorifexists").parquet(assignees_path)
-    router = S.Router(run.model, spark.read.parquet(assignees_path), run.model.class_rows())
+    run = ClassifierRun(spark, tables_dir)
+    router = S.Router(run.model, run.assignees, run.model.class_rows())
     words = _dictionary(spark, tables_dir)
 
     def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:

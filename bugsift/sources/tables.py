@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -24,6 +26,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def fingerprint(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> str:
+    """A short digest of the files behind some tables: their paths, sizes and times of change."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:24]
+
+
 def reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bug_reports")
 

@@ -29,8 +29,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 
 def _words(line):
-    line = line.rstrip(" ")
-    return line.split(" ") if line else []
+    return [] if line and not line.strip(" ") else line.rstrip(" ").split(" ")
 
 
 def _hash(word):
@@ -38,8 +37,8 @@ def _hash(word):
 
 
 def test_small_lines_by_brute_force(spark):
-    # Made-up lines and templates, with repeated words, double blanks, a trailing blank and an empty line.
-    lines = [(1, "npe in swt"), (2, "npe  npe swt "), (3, ""), (4, "Gtk crash"), (5, "swt in npe")]
+    # Made-up lines and templates, with repeated words, double blanks, a trailing blank, an empty line and one of blanks.
+    lines = [(1, "npe in swt"), (2, "npe  npe swt "), (3, ""), (6, "  "), (4, "Gtk crash"), (5, "swt in npe")]
     templates = [(10, "npe in swt"), (11, "swt in npe"), (12, "gtk crash"), (13, "npe in swt")]
     ldf = spark.createDataFrame(lines, "id long, line string")
     tdf = spark.createDataFrame(templates, "template_id long, line string")
