@@ -32,6 +32,7 @@ PERCENT = 75
 # A shingle in at least this share of all texts is common. There are at most (shingles per text) / share of them.
 COMMON_SHARE = 1e-4
 KEY_SLOTS = 2**20
+BEFORE = 4
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -217,12 +218,14 @@ def _pairs_with_typical(shared: DataFrame, classes: DataFrame, percent: int) ->
 
 
 def _pairs_still_apart(
-    shared: DataFrame, classes: DataFrame, linked: DataFrame, work: Workspace, percent: int
+    shared: DataFrame, prefixes: DataFrame, classes: DataFrame, linked: DataFrame, work: Workspace, percent: int
 ) -> DataFrame:
     """All pairs of classes that pass the filters and are in different components so far.
 
     The classes of one group share their whole prefix, also if no other group has a part of it. So each group
     with several classes stands for a shingle of theirs, unless its sets are so small that only equal ones link.
+    A pair needs to meet at the first shingle that it shares only. So it is refused wherever the two have one of
+    the ``BEFORE`` preceding shingles in common.
     """
     groups = classes.groupBy("bunch", "n").count().where((F.col("count") > 1) & ((100 + percent) * (F.col("n") - 1) >= 2 * percent * F.col("n")))
     held = (
@@ -235,6 +238,9 @@ def _pairs_still_apart(
     mixed = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     held = work.write(held.join(mixed.select("shingle"), "shingle"), "unconnected")
     # The bitmaps join last, so that they pass one shuffle only.
+    start, length = F.greatest(F.col("place") - BEFORE + 1, F.lit(1)), F.least("place", F.lit(BEFORE))
+    before = F.coalesce(F.slice("prefix", start, length), F.array().cast("array<long>")).alias("before")
+    held = held.join(prefixes, "bunch", "left").select("shingle", "class", "component", "n", "place", before)
     held = held.join(classes.select("class", "bits"), "class")
     others = held.select(
         "shingle",
@@ -243,9 +249,10 @@ def _pairs_still_apart(
         F.col("n").alias("m"),
         F.col("place").alias("at"),
         F.col("bits").alias("their_bits"),
+        F.col("before").alias("their_before"),
     )
     apart = (F.col("component") < F.col("theirs")) & may_link("n", "place", "m", "at", percent)
-    apart = apart & may_be_similar("bits", "n", "their_bits", "m", percent)
+    apart = apart & ~F.arrays_overlap("before", "their_before") & may_be_similar("bits", "n", "their_bits", "m", percent)
     return held.join(others, "shingle").where(apart).select("class", "other").distinct()
 
 
@@ -301,6 +308,8 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
     with_words = found.where("n > 0")
     shared = shared_prefixes(with_words, work, percent)
     rows = work.write(found.select("doc_id", "key", "n", "digest", "bits", "bunch", "row"), "shingle-digests")
+    prefixes = with_words.join(shared.select("bunch").distinct(), "bunch", "left_semi")
+    prefixes = work.write(prefixes.groupBy("bunch").agg(F.first(F.concat("rare", "common")).alias("prefix")), "prefixes")
     work.remove(found)
     first = F.min(F.struct("row", "doc_id", "key", "bits"))
     classes = work.write(
@@ -315,7 +324,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = PERCENT) -> DataFr
     active = work.write(active.union(classes.join(crowded, "bunch", "left_semi")).distinct(), "active-classes")
 
     links = verified(docs, active, _pairs_with_typical(shared, active, percent), work, percent)
-    apart = work.write(_pairs_still_apart(shared, active, components(links), work, percent), "pairs-apart")
+    apart = work.write(_pairs_still_apart(shared, prefixes, active, components(links), work, percent), "pairs-apart")
     links = links.union(verified(docs, active, apart, work, percent))
 
     linked = classes.join(components(links), F.col("class") == F.col("node"), "left")
