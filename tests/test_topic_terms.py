@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 
 from bugsift.operators import topics
@@ -27,3 +29,10 @@ def test_top_fifth_of_each_topic(spark, sf0001):
         assert [rank for rank, _, _ in own] == list(range(1, top + 1))
         assert weights == sorted(weights, reverse=True) and sum(weights) <= 1 + 1e-9
         assert len({term for _, _, term in own}) == top
+
+
+def test_tables_without_reports_have_no_topics(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("bug_reports", "bug_history", "word_lists"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    assert model_jobs.describe_topics(spark, folder).count() == 0
