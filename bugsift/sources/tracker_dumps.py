@@ -3,7 +3,7 @@
 Each dump file is one JSON object mapping report ids (as text) to lists of
 ``{when, what, who}`` changes, under ``dump/<attribute>/``. Files are parsed
 one per row: a small Python helper, run by Spark in Arrow batches, lists the
-top-level members in file order with each value re-written as compact JSON;
+top-level members in file order, with each value cut out of the text as compact JSON;
 invalid files go to a quarantine output. Flattening the members into typed
 change rows is done with built-in VARIANT expressions.
 """
@@ -11,7 +11,9 @@ change rows is done with built-in VARIANT expressions.
 from __future__ import annotations
 
 import json
+import re
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bugsift.session import durable
+
 BYTE_ORDER_MARK = "\ufeff"
 
 # Ship this module's parser with each task, so executors need not have the package installed.
@@ -36,25 +40,61 @@ MEMBERS = T.StructType(
 )
 
 
+# Strings, marks and other scalars of a JSON text; white space between them is skipped.
+TOKENS = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}:,]|[^\s\[\]{}:,"]+')
+
+
 def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+def _name(token: str) -> str:
+    """A member name as text; half of a surrogate pair, which no text can hold, becomes U+FFFD."""
+    return json.loads(token).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _members(tokens: Iterator[str]) -> dict[str, tuple[str, str]]:
+    """The members of the object whose opening brace was just read: {name: (name as written, value)}."""
+    members = {}
+    while (token := next(tokens)) != "}":
+        if token != ",":
+            next(tokens)  # the colon
+            members[_name(token)] = (token, _compact(next(tokens), tokens))
+    return members
+
+
+def _compact(token: str, tokens: Iterator[str]) -> str:
+    """The value that starts with ``token``, without white space between its parts."""
+    if token == "{":
+        return "{" + ",".join(f"{name}:{value}" for name, value in _members(tokens).values()) + "}"
+    if token == "[":
+        elements = []
+        while (token := next(tokens)) != "]":
+            if token != ",":
+                elements.append(_compact(token, tokens))
+        return "[" + ",".join(elements) + "]"
+    return token
+
+
 def parse_members(content: str | None) -> tuple[bool, list[tuple[str, str]]]:
     """Top-level members of one JSON object text, values as compact JSON; (False, []) if not one object.
 
-    A repeated member name keeps its first position and its last value.
+    Numbers and strings stay as written. A repeated member name keeps its first position and its last value.
+    Texts nested too deeply for the parser (hundreds of levels) count as invalid.
     """
     if content is None:
         return False, []
-    text = content[1:] if content.startswith(BYTE_ORDER_MARK) else content
+    text = content.removeprefix(BYTE_ORDER_MARK).strip()
     try:
-        obj = json.loads(text.strip(), object_pairs_hook=dict, parse_constant=_reject_constant)
-    except ValueError:
+        # Checks the text only. Numbers stay text, so that their length has no limit.
+        json.loads(text, parse_int=str, parse_float=str, parse_constant=_reject_constant)
+        if not text.startswith("{"):
+            return False, []
+        tokens = (m.group() for m in TOKENS.finditer(text))
+        next(tokens)
+        return True, [(name, value) for name, (_, value) in _members(tokens).items()]
+    except (ValueError, RecursionError):
         return False, []
-    if not isinstance(obj, dict):
-        return False, []
-    return True, [(k, json.dumps(v, separators=(",", ":"), ensure_ascii=False)) for k, v in obj.items()]
 
 
 @F.pandas_udf(MEMBERS)
@@ -75,8 +115,11 @@ class Dumps:
 
 
 def ingest_tracker_files(files: DataFrame) -> Dumps:
-    """(file_name, key, value) for each top-level member of each valid dump file."""
-    parsed = files.select("file_name", _members_udf(F.col("content")).alias("_p"))
+    """(file_name, key, value) for each top-level member of each valid dump file.
+
+    Each file is parsed once: the parsed members are checkpointed, then split from the invalid files.
+    """
+    parsed = durable(files.select("file_name", _members_udf(F.col("content")).alias("_p")))
     members = parsed.where("_p.valid").select("file_name", F.inline("_p.members"))
     quarantine = parsed.where(~F.col("_p.valid")).select("file_name")
     return Dumps(members, quarantine)

@@ -114,6 +114,22 @@ def test_parse_members_keeps_file_order():
     assert ok and members == [("b", "1"), ("a", '{"y":2,"x":null}')]
 
 
+def test_dump_values_stay_as_written(spark):
+    # Made-up dump files: numbers and escapes that a parser would rewrite, half a surrogate pair, deep nesting.
+    content = r'{ "a" : [1.50, 1e3, -0.0, "\ud83d", "\u00e9 \" }{ ,"], "b\u0063": {"x" : 1, "y": 2, "x" :{ }}, "\ud83d": 1, "n": ' + "7" * 5000 + "}"
+    nested = '{"a": ' + "[" * 100_000 + "]" * 100_000 + "}"
+    df = spark.createDataFrame([("dump/cc/1.json", content), ("dump/cc/2.json", nested), ("dump/cc/3.json", None)], "file_name string, content string")
+    dumps = D.ingest_tracker_files(df)
+    assert {r["key"]: r["value"] for r in dumps.members.collect()} == {
+        "a": r'[1.50,1e3,-0.0,"\ud83d","\u00e9 \" }{ ,"]',
+        "bc": '{"x":{},"y":2}',
+        "\ufffd": "1",
+        "n": "7" * 5000,
+    }
+    assert sorted(r["file_name"] for r in dumps.quarantine.collect()) == ["dump/cc/2.json", "dump/cc/3.json"]
+    assert D.tracker_file_changes(dumps.members).count() == 0
+
+
 def test_inferred_headers_accept_digit_strings(spark):
     # Made-up header lines with ids and openings written in several ways.
     lines = [
