@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugsift.operators.cleaning import corpus_tokens
-from bugsift.session import small_side
+from bugsift.session import durable, small_side
 
 DEFAULT_K = 25
 DEFAULT_ITERATIONS = 20
 TOPIC_TERM_WEIGHT = 10.0
 FREQUENT_TERM_WEIGHT = 10.0
+# Distinct points that one task of a repeatable fit holds.
+POINTS_PER_PARTITION = 200_000
+PROFILED_ATTRIBUTES = ("assigned_to", "product", "component", "op_sys", "version", "priority", "severity")
 
 
 def term_evidence(
@@ -131,6 +134,51 @@ def fit_clusters(points: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_
     return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(data)
 
 
+def fit_clusters_repeatably(
+    points: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_ITERATIONS, seed: int = 1
+) -> list[tuple[float, float]]:
+    """The centres of k-means, the same for equal points however their table is partitioned or ordered.
+
+    Fits the distinct points, weighted by their number of reports. Their partitions and the order within depend on the
+    points alone. Coordinates are whole numbers, so sums don't depend on the order in which tasks finish. Without points there are no centres.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    distinct = durable(points.groupBy("x", "y").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    n = distinct.count()
+    if n == 0:
+        return []
+    placed = durable(distinct.repartition(1 + n // POINTS_PER_PARTITION, "x", "y").sortWithinPartitions("x", "y"))
+    data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(placed)
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, weightCol="weight", solver="row").fit(data)
+    return sorted(model_centres(model))
+
+
+def cluster_profile(assigned: DataFrame, attached: DataFrame, corpus: DataFrame) -> DataFrame:
+    """How many reports of each cluster with two or more reports have each attribute value and term.
+
+    (cluster, attribute, value, n, n_reports). All attributes are counted in one aggregation, which sums up each input
+    partition before the shuffle, so a cluster with most reports makes no hot task.
+    """
+    # One row per cluster: at most k rows.
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_reports")).where(F.col("n_reports") > 1)
+    reports = assigned.select("id", "cluster").join(attached, "id").join(corpus.select("id", "tokens"), "id", "left")
+
+    def entry(attribute: str, value: F.Column) -> F.Column:
+        return F.struct(F.lit(attribute).alias("attribute"), value.alias("value"))
+
+    values = F.array(*[entry(a, F.col(a)) for a in PROFILED_ATTRIBUTES])
+    terms = F.transform(F.array_distinct(F.coalesce("tokens", F.array().cast("array<string>"))), lambda t: entry("term", t))
+    counted = (
+        reports.select("cluster", F.inline(F.concat(values, terms)))
+        .where(F.col("value").isNotNull())
+        .groupBy("cluster", "attribute", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counted.join(F.broadcast(sizes), "cluster").select("cluster", "attribute", "value", "n", "n_reports")
+
+
 def model_centres(model) -> list[tuple[float, float]]:
     return [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bugsift.functions.ranking import dense_index
 from bugsift.operators.features import to_ml_vectors
 from bugsift.operators.vocabulary import decode_terms
-from bugsift.session import checkpoint_root, fresh_folder
+from bugsift.session import checkpoint_root, durable, fresh_folder
 
 DEFAULT_TOPICS = 5
 DEFAULT_ITERATIONS = 30
@@ -67,6 +67,40 @@ def fit_topics(
     return lda.fit(data)
 
 
+def fit_topics_online(vectors: DataFrame, k: int = DEFAULT_TOPICS, max_iter: int = DEFAULT_ITERATIONS, seed: int = 7):
+    """Fit LDA from successive random batches of the report vectors (online variational Bayes).
+
+    Keeps one V x k matrix instead of a graph of all reports and terms. The priors are those of ``priors`` less 1. A batch draws as
+    many vectors as there are, with repetition, so over 30 batches each takes part (one is missed with a chance of e^-30).
+    """
+    from pyspark.ml.clustering import LDA
+
+    first = vectors.first()
+    alpha, beta = priors(k, first["size"])
+    lda = LDA(
+        k=k,
+        maxIter=max_iter,
+        optimizer="online",
+        docConcentration=[alpha - 1.0],
+        topicConcentration=beta - 1.0,
+        optimizeDocConcentration=False,
+        subsamplingRate=1.0,
+        # Large batches say much about the corpus, so the random start is soon given up.
+        learningOffset=1.0,
+        seed=seed,
+        featuresCol="features",
+    )
+    # Every batch reads the vectors again.
+    return lda.fit(durable(to_ml_vectors(vectors).select("features")))
+
+
+def all_term_weights(model, vocabulary: DataFrame) -> DataFrame:
+    """(topic, term, weight): the probability of every term in every topic of a model fitted online."""
+    described = model.describeTopics(model.vocabSize())
+    weights = described.select("topic", F.inline(F.arrays_zip(F.col("termIndices").alias("term_id"), F.col("termWeights").alias("weight"))))
+    return decode_terms(weights, vocabulary).select(F.col("topic").cast("int").alias("topic"), "term", "weight")
+
+
 def topic_summary(model, max_terms: int = 10) -> DataFrame:
     """One row per topic: its most weighted term indices and weights."""
     return model.describeTopics(max_terms).select(

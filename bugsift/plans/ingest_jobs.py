@@ -63,17 +63,19 @@ def append_export_history(
 ) -> DataFrame:
     """Append the export's change rows to the history table without repeated rows; stored by attribute.
 
-    Continues from the newest snapshot in ``table_dir``, or from the history of ``tables_dir`` if there is none.
-    ``lines`` (file, line_no, line) holds the export, by default the table ``export_lines``.
+    Continues the table in ``table_dir``. If there is none, it starts with the distinct rows of the history of ``tables_dir``. Only rows that
+    the table doesn't hold yet are written. ``lines`` (file, line_no, line) holds the export, by default the table ``export_lines``.
     """
     table_dir = table_dir or fresh_folder(spark, "history-table")
     incoming = E.ingest_history(lines if lines is not None else tables.export_lines(spark, tables_dir))
     incoming.quarantine.write.mode("errorifexists").parquet(f"{table_dir}/_quarantine/{uuid.uuid4().hex}")
-    current = snapshots.read_latest(spark, table_dir) if snapshots.latest(spark, table_dir) else tables.history(spark, tables_dir)
-    appended = E.append_history(current, incoming.rows)
-    snapshots.publish(appended, table_dir, partition_by=["attribute"])
-    cols = ["attribute", "id", "changed_at", "what", "who"]
-    return snapshots.read_latest(spark, table_dir).select(*cols)
+    schema = "attribute string, id bigint, changed_at bigint, what string, who string"
+    if snapshots.latest(spark, table_dir) is None:
+        start = tables.history(spark, tables_dir).select(*E.HISTORY_COLUMNS).distinct()
+        snapshots.publish(start, table_dir, partition_by=["attribute"])
+    current = snapshots.read_latest(spark, table_dir, schema)
+    snapshots.add(E.unseen_changes(current, incoming.rows), table_dir, partition_by=["attribute"])
+    return snapshots.read_latest(spark, table_dir, schema).select(*E.HISTORY_COLUMNS)
 
 
 def ingest_tracker_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

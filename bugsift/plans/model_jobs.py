@@ -13,6 +13,7 @@ from bugsift.operators import clusters as K
 from bugsift.operators import patterns as P
 from bugsift.operators import topics as TP
 from bugsift.plans.report_model import ReportModel
+from bugsift.session import durable, fresh_folder
 
 
 def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,9 +115,29 @@ def cluster_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.cluster_members(ReportModel(spark, tables_dir).assigned)
 
 
-def cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Members and coordinates of every cluster holding two or more reports."""
-    return K.cluster_report(ReportModel(spark, tables_dir).assigned)
+def _written_report(report: DataFrame, out_dir: str | None) -> DataFrame:
+    """Write a cluster report to ``out_dir``/cluster_report (by default below the checkpoint folder) and read it back."""
+    path = f"{out_dir or fresh_folder(report.sparkSession, 'clusters')}/cluster_report"
+    report.write.mode("errorifexists").parquet(path)
+    return report.sparkSession.read.schema("cluster int, id bigint, x double, y double").parquet(path)
+
+
+def cluster_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Members and coordinates of every cluster holding two or more reports, written to ``out_dir``."""
+    return _written_report(K.cluster_report(ReportModel(spark, tables_dir).assigned), out_dir)
+
+
+def cluster_report_fitted(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cluster report of a fitted k-means model that comes out the same on every run; written to ``out_dir``."""
+    m = ReportModel(spark, tables_dir)
+    centres = K.fit_clusters_repeatably(m.points)
+    return _written_report(K.cluster_report(K.assign_clusters(m.points, centres)), out_dir)
+
+
+def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the reports of each cluster have in common: the number with each attribute value and each term."""
+    m = ReportModel(spark, tables_dir)
+    return K.cluster_profile(m.assigned, m.attached, m.corpus)
 
 
 def fit_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,6 +147,20 @@ def fit_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.topic_summary(model, 10)
 
 
+def fit_topics_online(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the five-topic model from successive batches of reports; the weight of every term in every topic.
+
+    The model is saved to ``model_dir``. Without scored terms there are no rows and no model.
+    """
+    m = ReportModel(spark, tables_dir)
+    vectors = durable(m.vectors)
+    if vectors.isEmpty():
+        return spark.createDataFrame([], "topic int, term string, weight double")
+    model = TP.fit_topics_online(vectors, m.topics)
+    model.save(model_dir or fresh_folder(spark, "online-topics"))
+    return TP.all_term_weights(model, m.vocabulary)
+
+
 def describe_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted topics' top V div 5 terms with weights, decoded to terms; no rows without scored terms."""
     m = ReportModel(spark, tables_dir)

@@ -172,6 +172,15 @@ CLUSTER_REPORT_SQL = f"""WITH {SCORE_CTES}
 SELECT cluster, id, x, y FROM assigned
 WHERE cluster IN (SELECT cluster FROM assigned GROUP BY cluster HAVING count(*) > 1)"""
 
+CLUSTER_PROFILE_SQL = f"""WITH {SCORE_CTES},
+members AS (SELECT cluster, id, count(*) OVER (PARTITION BY cluster) AS n_reports FROM assigned),
+traits AS (
+  SELECT id, attribute, what AS value FROM first_values
+  WHERE attribute IN ('assigned_to', 'product', 'component', 'op_sys', 'version', 'priority', 'severity')
+  UNION ALL SELECT DISTINCT id, 'term', term FROM corpus_tokens)
+SELECT cluster, attribute, value, count(*) AS n, n_reports
+FROM members JOIN traits USING (id) WHERE n_reports > 1 GROUP BY cluster, attribute, value, n_reports"""
+
 TRAIN_CLASSIFIER_SQL = f"""WITH {CLASSIFIER_CTES}
 SELECT CAST(cluster AS INTEGER) AS cluster, term, log_prior, log_likelihood FROM nb_model"""
 

@@ -167,3 +167,14 @@ class ReportModel:
     @cached_property
     def assigned(self) -> DataFrame:
         return K.assign_clusters(self.points, self.centres)
+
+    def clusters_of(self, attached: DataFrame) -> DataFrame:
+        """The clusters of other reports, given with their first attribute values.
+
+        Category codes, topic terms, frequent terms and centres stay those of this model; a value without a code adds 0.
+        """
+        corpus = durable(C.build_corpus(A.report_text(attached), self.words))
+        evidence = K.term_evidence(corpus, self.topic_terms, self.frequent, self.n_terms)
+        y = K.computed_value(attached, FE.priority_score(attached), FE.severity_score(attached), evidence)
+        x = FE.given_value(attached, FE.encode_categories(attached, self.codes))
+        return K.assign_clusters(K.report_points(x, y), self.centres)

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bugsift.operators import classify as NB
 from bugsift.operators import cleaning as C
+from bugsift.operators.attributes import RESOLVED, SCORED_ATTRIBUTES
 from bugsift.plans.match_jobs import ClassifierRun
 from bugsift.session import fresh_folder, small_side
 from bugsift.sources import tables
@@ -112,8 +114,11 @@ def stream_word_counts_watermarked(spark: SparkSession, tables_dir: str, delay:
 
 def stream_route_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route each arriving report to a cluster and a likely assignee with the stored, batch-trained model."""
+    return _routes(spark, tables_dir, ClassifierRun(spark, tables_dir))
+
+
+def _routes(spark: SparkSession, tables_dir: str, run: ClassifierRun) -> DataFrame:
     out = fresh_folder(spark, "stream-route")
-    run = ClassifierRun(spark, tables_dir)
     router = S.Router(run.model, run.assignees, run.model.class_rows())
     words = _dictionary(spark, tables_dir)
 
@@ -126,3 +131,16 @@ def stream_route_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, out, "routes", ("partition", "offset", "id", "cluster", "assignee"),
         "partition int, offset bigint, id bigint, cluster int, assignee string",
     )
+
+
+def stream_route_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often an arriving report was routed to the cluster that it belongs to once it is resolved.
+
+    Labels come from the later state of the reports and never reach the classifier. One row: (n_labelled, accuracy).
+    """
+    run = ClassifierRun(spark, tables_dir)
+    routes = _routes(spark, tables_dir, run).select("id", F.col("cluster").alias("prediction"))
+    resolved = tables.later_reports(spark, tables_dir).where(F.col("current_status") == RESOLVED)
+    labels = run.report_model.clusters_of(resolved.select("id", *SCORED_ATTRIBUTES))
+    judged = routes.join(labels.select("id", F.col("cluster").alias("label")), "id")
+    return NB.accuracy(judged).withColumnRenamed("n_test", "n_labelled")

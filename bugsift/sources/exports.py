@@ -27,8 +27,10 @@ from bugsift.functions.json_fields import (
     with_parsed,
 )
 from bugsift.operators.attributes import ATTRIBUTES, HEADER_COLUMNS
+from bugsift.session import small_side
 
 REPORTS_FILE = "reports.json"
+HISTORY_COLUMNS = ("attribute", "id", "changed_at", "what", "who")
 
 
 @dataclass
@@ -150,7 +152,12 @@ def merge_reports(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return chosen.select("id", *[F.col(f"_row.{c}").alias(c) for c in fields[1:]])
 
 
-def append_history(history: DataFrame, incoming: DataFrame) -> DataFrame:
-    """History plus the export's change rows, one row per distinct (attribute, id, changed_at, what, who)."""
-    cols = ["attribute", "id", "changed_at", "what", "who"]
-    return history.select(*cols).unionByName(incoming.select(*cols)).distinct()
+def unseen_changes(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The export's distinct change rows (attribute, id, changed_at, what, who) that ``history`` doesn't hold, nulls being equal.
+
+    Of the history, only the reports of the export are compared.
+    """
+    new = incoming.select(*HISTORY_COLUMNS).distinct()
+    seen = history.select(*HISTORY_COLUMNS).join(small_side(new.select("id").distinct()), "id", "left_semi")
+    same = [new[c].eqNullSafe(seen[c]) for c in HISTORY_COLUMNS]
+    return new.join(seen, same, "left_anti")

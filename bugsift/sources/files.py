@@ -7,28 +7,32 @@ those DataFrames from a folder or glob of files:
 * whole-file JSON dumps: one row per file, with the path relative to a root;
 * word lists: one word per line, line ends (CRLF too) removed, entries otherwise as written.
 
-Each export file is read whole by one task (``wholetext``) so that line
-numbers are exact; split very large exports into several files.
+Large export files are read in splits by many tasks. Line numbers come from the line counts of the splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bugsift.session import durable, small_side
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file, line_no, line) for every line of every file under ``path``; a final line end adds no line."""
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
-    pieces = files.select(
-        "file",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), "\n", -1)).alias("pos", "line"),
-    )
-    return pieces.select(
-        "file",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace("line", r"\r\z", "").alias("line"),
+    lines = durable(
+        spark.read.option("lineSep", "\n").text(path).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
     )
+    # One row per split; a line's number is its place in the split after the lines of earlier splits.
+    splits = lines.groupBy("file", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(small_side(splits), ["file", "split"]).select("file", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_dump_files(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ TABLES = (
     "tracker_files",
     "export_lines",
     "templates",
+    "later_reports",
 )
 
 
@@ -61,3 +62,8 @@ def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tracker_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tracker_files")
+
+
+def later_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports of the feed as the tracker shows them later: status and first attribute values."""
+    return read_table(spark, tables_dir, "later_reports")

@@ -27,6 +27,22 @@ def test_export_files_round_trip(spark, sf001):
     assert E.ingest_reports(read).rows.count() == E.ingest_reports(spark.createDataFrame(lines)).rows.count()
 
 
+def test_line_numbers_of_files_read_in_splits(spark, tmp_path):
+    # Made-up lines of many lengths, some empty, with both kinds of line ends.
+    written = {}
+    for name, end in (("a", "\n"), ("b", "\r\n"), ("empty", "\n")):
+        lines = [] if name == "empty" else ["x" * (i * 37 % 211) for i in range(500)]
+        (tmp_path / f"{name}.json").write_bytes("".join(line + end for line in lines).encode())
+        written |= {(f"{name}.json", i + 1): line for i, line in enumerate(lines)}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        read = files.read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(read) == 1000 and {(r["file"].split("/")[-1], r["line_no"]): r["line"] for r in read} == written
+
+
 def test_dump_files_round_trip(spark, sf001):
     dumps = spark.read.parquet(f"{sf001}/tracker_files.parquet").collect()
     root = tempfile.mkdtemp(prefix="dump-files-")

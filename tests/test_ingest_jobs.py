@@ -80,6 +80,22 @@ def test_exports_in_a_row_are_all_kept(spark, sf001, tmp_path):
     assert sizes[1] == sizes[2] == (sizes[0][0] + 1, sizes[0][1] + 1)
 
 
+def test_append_writes_only_unseen_rows(spark, tmp_path):
+    # Made-up history with a repeated row, and an export that repeats one row and adds one.
+    rows = [("cc", 1, 5, "x", None), ("cc", 1, 5, "x", None), ("priority", 2, None, "P1", "a")]
+    history = spark.createDataFrame(rows, "attribute string, id long, changed_at long, what string, who string")
+    history.write.parquet(str(tmp_path / "bug_history.parquet"))
+    lines = [("e/cc.json", 1, '{"id": 1, "when": 5, "what": "x"}'), ("e/cc.json", 2, '{"id": 1, "when": 6, "what": "x"}')]
+    export = spark.createDataFrame(lines, "file string, line_no long, line string")
+    table = str(tmp_path / "history")
+    first = sorted(tuple(r) for r in I.append_export_history(spark, str(tmp_path), table, export).collect())
+    assert first == [("cc", 1, 5, "x", None), ("cc", 1, 6, "x", None), ("priority", 2, None, "P1", "a")]
+    assert sorted(tuple(r) for r in I.append_export_history(spark, str(tmp_path), table, export).collect()) == first
+    # The attributes in the first version of the table and in both additions.
+    added = [sum(1 for _ in f.glob("attribute=*")) for f in sorted((tmp_path / "history").glob("snapshot=*"))]
+    assert added == [2, 1, 0]
+
+
 def test_export_without_change_logs(spark, tmp_path):
     lines = [("export/1/reports.json", 1, '{"id": 1}')]
     spark.createDataFrame(lines, "file string, line_no long, line string").write.parquet(str(tmp_path / "export_lines.parquet"))

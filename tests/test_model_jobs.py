@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from bugsift.operators import clusters as K
 from bugsift.plans import model_jobs as M
 from bugsift.plans import model_sql as S
 from bugsift.plans import match_jobs as X
 from bugsift.plans import text_jobs as J
+from bugsift.plans.report_model import ReportModel
 
 from .compare import assert_matches
 
@@ -31,6 +34,7 @@ CASES = [
     (M.cluster_cost, S.CLUSTER_COST_SQL),
     (M.cluster_members, S.CLUSTER_MEMBERS_SQL),
     (M.cluster_report, S.CLUSTER_REPORT_SQL),
+    (M.cluster_profile, S.CLUSTER_PROFILE_SQL),
     (X.train_classifier, S.TRAIN_CLASSIFIER_SQL),
     (X.predict_cluster, S.PREDICT_CLUSTER_SQL),
     (X.classifier_accuracy, S.CLASSIFIER_ACCURACY_SQL),
@@ -46,8 +50,8 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize(
     "job,sql",
     [(M.report_points, S.REPORT_POINTS_SQL), (M.category_codes, S.CATEGORY_CODES_SQL),
-     (X.predict_cluster, S.PREDICT_CLUSTER_SQL)],
-    ids=["report_points", "category_codes", "predict_cluster"],
+     (M.cluster_profile, S.CLUSTER_PROFILE_SQL), (X.predict_cluster, S.PREDICT_CLUSTER_SQL)],
+    ids=["report_points", "category_codes", "cluster_profile", "predict_cluster"],
 )
 def test_odd_tables(spark, odd, job, sql):
     assert_matches(job(spark, odd), odd, sql)
@@ -111,3 +115,37 @@ def test_corpus_laws(spark, sf001):
             assert not any(c in t for c in DELETED_CHARACTERS + " \n\t\r")
             assert t not in words
             assert not any("A" <= c <= "Z" for c in t)
+
+
+def test_fitted_report_is_repeatable_and_beats_the_fixed_centres(spark, sf001):
+    m = ReportModel(spark, sf001)
+    # The same points in other partitions and another order.
+    shuffled = m.points.repartition(13, "id").sortWithinPartitions(F.col("y").desc())
+    centres = K.fit_clusters_repeatably(m.points)
+    assert centres == K.fit_clusters_repeatably(shuffled)
+    assigned = K.assign_clusters(m.points, centres)
+    assert K.cluster_cost(assigned, 25).first()["cost"] <= M.cluster_cost(spark, sf001).first()["cost"]
+    rows = sorted(tuple(r) for r in M.cluster_report_fitted(spark, sf001).collect())
+    assert rows == sorted(tuple(r) for r in K.cluster_report(assigned).collect())
+    assert len({r[0] for r in rows}) + m.points.count() - len(rows) <= 25
+    by_point = {}
+    for cluster, _, x, y in rows:
+        assert by_point.setdefault((x, y), cluster) == cluster
+
+
+def test_fit_without_points_has_no_centres(spark):
+    assert K.fit_clusters_repeatably(spark.createDataFrame([], "id long, x double, y double")) == []
+
+
+def test_online_topics_cover_the_vocabulary(spark, sf001, tmp_path):
+    rows = M.fit_topics_online(spark, sf001, str(tmp_path / "model")).toPandas()
+    m = ReportModel(spark, sf001)
+    assert len(rows) == 5 * m.n_terms and rows.groupby("topic")["term"].nunique().eq(m.n_terms).all()
+    assert (rows["weight"] > 0).all() and (rows.groupby("topic")["weight"].sum() - 1).abs().max() < 1e-6
+    assert (tmp_path / "model" / "data").exists()
+    scores = m.scores.where("score != 0").toPandas()
+    share = scores.groupby("term")["score"].sum() / scores["score"].sum()
+    documents = scores.groupby("term")["id"].nunique()
+    common = documents[documents >= scores["id"].nunique() / 10].index
+    best = rows.groupby("term")["weight"].max()
+    assert len(common) and all(best[t] >= share[t] / 2 for t in common)

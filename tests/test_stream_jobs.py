@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from bugsift.operators import cleaning as C
+from bugsift.operators.attributes import report_text
 from bugsift.plans import stream_jobs as SJ
 from bugsift.plans import stream_sql as S
+from bugsift.plans.report_model import ReportModel
 from bugsift.sources import tables
 from bugsift.streaming import feed as FEED
 
@@ -86,3 +88,22 @@ def test_stream_reads_a_folder_table(spark, sf0001, tmp_path):
     records = spark.read.parquet(f"{sf0001}/report_feed.parquet")
     records.repartition(3).write.parquet(str(tmp_path / "report_feed.parquet"))
     assert SJ.stream_sink(spark, str(tmp_path)).count() == SJ.stream_sink(spark, sf0001).count() > 0
+
+
+def test_route_accuracy_equals_a_direct_calculation(spark, sf001):
+    got = SJ.stream_route_accuracy(spark, sf001).first()
+    # Labels from tables in which the later reports are ordinary ones, with the model of the original tables.
+    m = ReportModel(spark, sf001)
+    codes = {(r["attribute"], r["what"]): r["code"] for r in m.codes.collect()}
+    topic, frequent = ({r["term"] for r in t.collect()} for t in (m.topic_terms, m.frequent))
+    later = spark.read.parquet(f"{sf001}/later_reports.parquet").where("current_status = 'RESOLVED'")
+    tokens = {r["id"]: r["tokens"] for r in C.build_corpus(report_text(later), m.words).collect()}
+    labels = {}
+    for r in later.collect():
+        x = sum(codes.get((a, r[a]), 0) for a in ("product", "component", "op_sys", "version"))
+        y = 100 * (r["priority"] in ("P1", "P2", "P3")) + 100 * (r["severity"] in ("major", "critical", "enhancement"))
+        y += sum(10 * (t in topic) + 10 * (t in frequent) for t in tokens[r["id"]])
+        labels[r["id"]] = min(range(len(m.centres)), key=lambda c: (x - m.centres[c][0]) ** 2 + (y - m.centres[c][1]) ** 2)
+    routes = [(r["id"], r["cluster"]) for r in SJ.stream_route_reports(spark, sf001).collect() if r["id"] in labels]
+    hits = sum(labels[i] == c for i, c in routes)
+    assert got["n_labelled"] == len(routes) > 0 and abs(got["accuracy"] - hits / len(routes)) < 1e-12
