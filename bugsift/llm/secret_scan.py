@@ -1,13 +1,18 @@
 """Finding secrets in texts, with a random forest that removes false findings.
 
-Every long run of key characters is a candidate. A forest trained on labelled findings judges it
-by its length, the transitions between kinds of characters, how much of it dictionary words cover, the
-path of its text and the words beside it.
+Every long run of key characters is a candidate, and so is a shorter one that something is set to. A forest trained on
+labelled findings judges it by its length, the transitions between kinds of characters, how much of it dictionary words
+cover, the path of its text and the words beside it.
+
+Without reviewed findings, it learns from generated ones. Their labels say how a value was made: drawn at random as the value of a
+credential, or a placeholder, digest, number or name. The forest sees only the features.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,17 +25,27 @@ from pyspark.sql import functions as F
 
 from bugsift.llm.corpus import read_corpus, written
 
-CANDIDATE = re.compile(r"[A-Za-z0-9_+/=-]{16,}")
-WORD = re.compile(r"[A-Za-z]+")
+# Runs of at least 16 key characters, or of 6 after "=" or ":"; "=" belongs to a run only as padding at its end.
+CANDIDATE = re.compile(
+    r"""(?<=[=:])[ \t]{0,3}["']?(?P<set>[A-Za-z0-9_+/-]{6,}(?:={1,2}(?![\w+/=-]))?)|(?P<long>[A-Za-z0-9_+/-]{16,}(?:==(?![\w+/=-])|=(?![ \t]*["'\w+/=-]))?)"""
+)
+WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Names that often stand before a secret.
 SECRET_NAMES = frozenset({"token", "key", "apikey", "secret", "password", "passwd", "pwd", "credential", "auth", "bearer"})
+# Names that often stand before other values that look random.
+OTHER_NAMES = frozenset({"sha", "md", "hash", "digest", "checksum", "commit", "revision", "id", "uuid", "guid", "etag", "card", "phone"})
+# Words of placeholders, which ordinary texts may lack.
+PLACEHOLDER_WORDS = frozenset(
+    {"your", "api", "key", "token", "secret", "password", "here", "goes", "insert", "replace", "change", "with", "example", "sample",
+     "dummy", "test", "placeholder", "value", "enter", "access", "the", "this", "xxx"}
+)
 # Parts of paths that hold examples rather than secrets in use.
 EXAMPLE_PATHS = re.compile(r"test|example|sample|fixture|mock|doc", re.IGNORECASE)
-FEATURES = ("length", "switches", "digits", "distinct", "longest_letters", "coverage", "example_path", "named", "assigned", "quoted")
-# A word counts as known if it makes up this share of all words: at most 100,000 words.
+FEATURES = ("length", "switches", "digits", "distinct", "longest_letters", "coverage", "example_path", "named", "other_name", "assigned", "quoted")
+# A word counts as known if it makes up this share of all words, so at most 100,000 do. One seen once may itself be a secret.
 DICTIONARY_SHARE = 1e-5
 # The forest is fitted on a sample of about so many labelled findings.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 
 
 def coverage(value: str, dictionary: frozenset[str]) -> float:
@@ -49,7 +64,7 @@ def _kind(c: str) -> int:
 def describe(value: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> tuple[float, ...]:
     """The ``FEATURES`` of a candidate between the texts ``before`` and ``after``."""
     kinds = [_kind(c) for c in value]
-    names = WORD.findall(before.lower())[-2:]
+    names = [name.lower() for name in WORD.findall(before)[-2:]]
     return (
         float(len(value)),
         sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, len(value) - 1),
@@ -59,6 +74,7 @@ def describe(value: str, before: str, after: str, path: str, dictionary: frozens
         coverage(value, dictionary),
         float(bool(EXAMPLE_PATHS.search(path))),
         float(not SECRET_NAMES.isdisjoint(names)),
+        float(not OTHER_NAMES.isdisjoint(names)),
         float(before.rstrip(" \"'").endswith(("=", ":"))),
         float(before[-1:] in "\"'" and before[-1:] == after[:1] != ""),
     )
@@ -74,8 +90,8 @@ def known_words(docs: DataFrame) -> frozenset[str]:
 
     counts = written(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where((F.col("n") >= DICTIONARY_SHARE * total) & F.col("word").rlike("^[a-z]{3,12}$"))
-    return frozenset(row["word"] for row in frequent.select("word").collect())
+    frequent = counts.where((F.col("n") >= max(2, DICTIONARY_SHARE * total)) & F.col("word").rlike("^[a-z]{3,12}$"))
+    return PLACEHOLDER_WORDS | {row["word"] for row in frequent.select("word").collect()}
 
 
 def find_candidates(docs: DataFrame, dictionary: frozenset[str], path: str = "source") -> DataFrame:
@@ -91,7 +107,7 @@ def find_candidates(docs: DataFrame, dictionary: frozenset[str], path: str = "so
             for i, (text, where) in enumerate(zip(batch["text"], batch["path"])):
                 text, where = text.as_py() or "", where.as_py() or ""
                 for m in CANDIDATE.finditer(text):
-                    s, e = m.span()
+                    s, e = m.span(m.lastgroup)
                     at.append(i)
                     rows.append((s, e, *describe(m.group(), text[max(0, s - 40) : s], text[e : e + 1], where, known.value)))
             columns = list(zip(*rows)) or [()] * (2 + len(FEATURES))
@@ -112,7 +128,7 @@ def train_forest(findings: DataFrame, rows: int = TRAINING_ROWS, seed: int = 7)
     sizes = {r["label"]: r["count"] for r in findings.groupBy("label").count().collect()}
     sample = findings.sampleBy("label", {label: min(1.0, rows / 2 / n) for label, n in sizes.items()}, seed)
     inputs = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
-    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed).fit(inputs)
+    return RandomForestClassifier(numTrees=30, maxDepth=10, seed=seed).fit(inputs)
 
 
 def judge(candidates: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
@@ -123,27 +139,56 @@ def judge(candidates: DataFrame, forest: RandomForestClassificationModel) -> Dat
     )
 
 
-def label_findings(candidates: DataFrame) -> DataFrame:
-    """Labels for candidates without reviewed ones: 1 for a quoted value assigned to a secret's name.
+def generated_findings(rows: int, dictionary: frozenset[str], seed: int = 7) -> list[tuple[float, ...]]:
+    """``rows`` made-up findings: their ``FEATURES`` and label, which is 1 for a random value set as a credential.
 
-    The forest learns from these what such values look like, and so also finds them elsewhere.
+    The others are placeholders, names and numbers in any place, and random values named as something else or by nothing.
     """
-    return candidates.withColumn("label", ((F.col("named") + F.col("assigned") + F.col("quoted")) == 3).cast("int"))
+    draw = random.Random(seed)
+    words = sorted(PLACEHOLDER_WORDS) + sorted(dictionary)[:: 1 + len(dictionary) // 1000]
+    alphabets = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    credentials = ("token", "TOKEN", "api_key", "API_KEY", "apiKey", "client_secret", "password", "auth_token", "SECRET_KEY", "db.passwd")
+    others = ("sha1", "commit", "checksum", "md5", "id", "request_uuid", "etag", "hash", "revision", "card")
+    plain = ("see", "name", "file", "text", "value", "in", "the", "title")
+    settings = ("{} = \"", "{}=", "{}: ", "\"{}\": \"", "{}='", "export {}=", "{}:\"")
+
+    def random_value() -> str:
+        return "".join(draw.choices(draw.choice(alphabets), k=draw.choice((10, 12, 14, 16, 20, 24, 32, 40, 48, 64))))
+
+    def harmless_value() -> str:
+        joined = draw.choice(("_", "-", "", "/")).join(draw.choices(words, k=draw.randint(2, 6)))
+        number = "".join(draw.choices("0123456789", k=draw.randint(8, 20)))
+        return draw.choice((joined, joined.upper(), joined.title(), number, draw.choice("xX0*a") * draw.randint(8, 40), joined + number[:3]))
+
+    findings = []
+    for i in range(rows):
+        setting, place = draw.choice(settings), draw.choice(("", "", "src/app", "docs/example", "web"))
+        if i % 2:
+            value, before, label = random_value(), setting.format(draw.choice(credentials)), 1.0
+        elif i % 4:
+            value, before, label = harmless_value(), setting.format(draw.choice(credentials + others + plain)), 0.0
+        else:
+            value = draw.choice((random_value(), str(uuid.UUID(int=draw.getrandbits(128)))))
+            before, label = draw.choice((setting, "{} ")).format(draw.choice(others + plain)), 0.0
+        after = before[-1] if before[-1] in "\"'" else draw.choice(" \n.")
+        before = " ".join(draw.choices(words, k=3)) + " " + before
+        findings.append((*describe(value, before[-40:], after, place, dictionary), label))
+    return findings
 
 
 def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str = "source", chance: float = 0.5) -> DataFrame:
     """The secrets of each row of ``docs``: doc_id, n_candidates, secrets (start, end, chance).
 
-    ``findings`` are labelled findings with the ``FEATURES``; without them, candidates are labelled by
-    ``label_findings``. A row without candidates or with a null text has an empty list. Rows with the same
-    id are reported as one. If the labels are all alike there is nothing to learn, and they decide.
+    ``findings`` are reviewed findings with the ``FEATURES`` and a ``label``, which must take both values; without them the forest learns from
+    ``generated_findings``. A row without candidates or with a null text has an empty list. Rows with the same id are
+    reported as one.
     """
-    found = written(find_candidates(docs, known_words(docs), path), "secret-candidates")
-    labelled = label_findings(found) if findings is None else findings
-    if labelled.select("label").distinct().count() == 2:
-        judged = judge(found, train_forest(labelled))
-    else:
-        judged = label_findings(found).withColumn("chance", F.col("label").cast("double"))
+    dictionary = known_words(docs)
+    found = find_candidates(docs, dictionary, path)
+    if findings is None:
+        schema = ", ".join(f"{name} double" for name in (*FEATURES, "label"))
+        findings = docs.sparkSession.createDataFrame(generated_findings(TRAINING_ROWS, dictionary), schema)
+    judged = judge(found, train_forest(findings))
     is_secret = F.col("chance") >= chance
     per_doc = judged.groupBy("doc_id").agg(
         F.count("*").alias("n_candidates"),

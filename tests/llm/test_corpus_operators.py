@@ -186,3 +186,35 @@ def test_secrets_are_told_from_long_words(spark):
         rows.append((i, f'settings token = "{value}" end' if i % 2 else "an extraordinarilylongword here", "app"))
     result = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert all(len(r["secrets"]) == r["doc_id"] % 2 for r in result)
+
+
+def test_secrets_by_their_value_and_name(spark):
+    # Made-up credentials, placeholders and other random values.
+    draw = random.Random(3)
+
+    def value(n: int) -> str:
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=n))
+
+    def digest() -> str:
+        return "".join(draw.choices("0123456789abcdef", k=40))
+
+    kinds = {
+        "quoted": (lambda: f'token = "{value(40)}"', True),
+        "unquoted": (lambda: f"export API_KEY={value(32)}", True),
+        "member": (lambda: f'{{"clientSecret": "{digest()}"}}', True),
+        "short": (lambda: f"password: {value(12)}", True),
+        "long name": (lambda: f"MY_SERVICE_ACCOUNT_SECRET_KEY={value(24)}", True),
+        "placeholder": (lambda: 'api_key = "your_api_key_goes_here"', False),
+        "filler": (lambda: "API_KEY=" + "x" * draw.randint(16, 40), False),
+        "digest": (lambda: f"see commit {digest()} for more", False),
+        "number": (lambda: f"call {draw.randrange(10**15, 10**16)} now", False),
+    }
+    rows = [(f"{kind} {i}", make(), None) for kind, (make, _) in kinds.items() for i in range(100)]
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id string, text string, source string")).collect()
+    texts = {doc_id: text for doc_id, text, _ in rows}
+    hits = Counter(r["doc_id"].rsplit(" ", 1)[0] for r in found if r["secrets"])
+    for kind, (_, secret) in kinds.items():
+        assert hits[kind] >= 97 if secret else hits[kind] <= 3, (kind, hits)
+    for r in found:
+        if r["doc_id"].startswith(("unquoted", "long name")) and r["secrets"]:
+            assert [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["secrets"]] == [texts[r["doc_id"]].split("=")[1]]
