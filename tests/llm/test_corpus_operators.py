@@ -142,6 +142,28 @@ def test_language_model(docs, texts):
         assert row["score"] < 0 and row["held_out"] == (row["doc_id"] in held_out)
 
 
+def test_scores_do_not_depend_on_the_blocks(spark, monkeypatch):
+    """Pairs are counted over all blocks: the score lies within the bounds that plain counts give."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices("abcdefghij", k=rng.randint(0, 40)))) for i in range(80)]
+    held_out = {i for i, _ in rows if crc32(str(i).encode()) % 7 == 2}
+    tokens = {i: [*t.encode().split(), language_model.END] for i, t in rows}
+    seen = Counter(w for i, ts in tokens.items() if i not in held_out for w in ts)
+    pairs = Counter(p for i, ts in tokens.items() if i not in held_out for p in zip([language_model.END, *ts], ts))
+    monkeypatch.setattr(language_model, "BLOCK", 300)
+    scored = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(scored) == len(rows)
+    wider, n_all, kinds = language_model.WIDER, sum(seen.values()), len(seen)
+    for row in scored:
+        low = high = 0.0
+        for before, word in zip([language_model.END, *tokens[row["doc_id"]]], tokens[row["doc_id"]]):
+            for chance, bound in ((0.0, "low"), (1.0, "high")):  # a word's spelling has a chance between these
+                alone = (seen[word] + kinds * chance) / (n_all + kinds)
+                log = log10((pairs[before, word] + wider * alone) / (seen[before] + wider))
+                low, high = (low + log, high) if bound == "low" else (low, high + log)
+        assert low - 1e-6 <= row["score"] <= high + 1e-6
+
+
 def test_automaton_is_a_probability():
     texts = [b"the cat sat on the mat".split(), b"the dog".split()]
     grams, times = language_model.count_grams(*language_model.padded(texts))
