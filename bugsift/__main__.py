@@ -12,9 +12,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from bugsift.plans import batch_job, ingest_jobs, match_jobs, model_jobs, stream_jobs, text_jobs
+from bugsift.plans import batch_job, ingest_jobs, match_jobs, model_jobs, stream_jobs, text_jobs, workload_jobs
 
-MODULES = (text_jobs, model_jobs, match_jobs, ingest_jobs, stream_jobs, batch_job)
+MODULES = (text_jobs, model_jobs, match_jobs, ingest_jobs, stream_jobs, batch_job, workload_jobs)
 # Functions of (spark, tables_dir) that do not return a single DataFrame.
 NOT_JOBS = {"run_batch"}
 
