@@ -140,12 +140,12 @@ def block_counts(blocked: DataFrame, n_ranges: int) -> DataFrame:
                 keys, times = merged_counts(np.r_[keys, found], np.r_[times, n * HELD_OUT if held_out else n])
                 if not held_out:
                     spelled.update(tokens.distinct)
-            rows = [(i, block, keys[s].tobytes(), times[s].tobytes()) for i, s in _ranges(keys, n_ranges)]
+            rows = [(i, block, packed_keys(keys[s]), packed(times[s])) for i, s in _ranges(keys, n_ranges)]
             grams, n = count_grams(*padded([[w] if w != END else [] for w in sorted(spelled)]))
             spread = grams * np.int64(-7046029254386353131)
             order = np.argsort(spread)
             grams, n = grams[order], n[order]
-            rows += [(-1 - i, block, grams[s].tobytes(), n[s].tobytes()) for i, s in _ranges(spread[order], n_ranges)]
+            rows += [(-1 - i, block, packed_keys(grams[s]), packed(n[s])) for i, s in _ranges(spread[order], n_ranges)]
             yield _batch(rows, [pa.int64(), pa.int64(), pa.binary(), pa.binary()], ["range", "block", "keys", "counts"])
 
     return blocked.select("block", "held_out", "text").mapInArrow(count, "range long, block long, keys binary, counts binary")
@@ -160,8 +160,24 @@ def _batch(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def _unpacked(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(v.as_py(), dtype=np.int64) for v in column]
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit ``numbers`` with their first bytes together, then their second ones: small numbers then compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    """The numbers of each ``packed`` value of ``column``."""
+    bytes_ = (np.frombuffer(v.as_py(), dtype=np.uint8).reshape(8, -1) for v in column)
+    return [np.ascontiguousarray(b.T).view(np.int64).ravel() for b in bytes_]
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Keys in order, ``packed`` as the steps between them."""
+    return packed(np.diff(keys, prepend=np.int64(0)))
+
+
+def unpacked_keys(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    return [np.cumsum(steps) for steps in unpacked(column)]
 
 
 def corpus_counts(counts: DataFrame) -> DataFrame:
@@ -173,11 +189,11 @@ def corpus_counts(counts: DataFrame) -> DataFrame:
     """
 
     def merge(group: pa.Table) -> pa.Table:
-        keys, times = _unpacked(group["keys"]), _unpacked(group["counts"])
+        keys, times = unpacked_keys(group["keys"]), unpacked(group["counts"])
         sizes = list(map(len, keys))
         if group["range"][0].as_py() < 0:
             found, n = merged_counts(np.concatenate(keys), np.concatenate(times))
-            rows = [(SPELLING, found.tobytes(), n.tobytes(), 0, 0)]
+            rows = [(SPELLING, packed_keys(found), packed(n), 0, 0)]
         else:
             every, own = np.concatenate(keys), np.concatenate(times)
             order = np.argsort(every, kind="stable")
@@ -193,7 +209,7 @@ def corpus_counts(counts: DataFrame) -> DataFrame:
             for block, start, end in zip(group["block"].to_pylist(), (ends - sizes).tolist(), ends.tolist()):
                 sent = lacking[start:end]
                 if sent.any():
-                    rows.append((block, every[start:end][sent].tobytes(), total[start:end][sent].tobytes(), 0, 0))
+                    rows.append((block, packed_keys(every[start:end][sent]), packed(total[start:end][sent]), 0, 0))
         types, names = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()], ["block", "keys", "counts", "n_distinct", "n_all"]
         return pa.Table.from_batches([_batch(rows, types, names)])
 
@@ -281,7 +297,7 @@ def in_held_out(doc_id: Column) -> Column:
 def _spelling_grams(merged: DataFrame) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for grams, n in zip(_unpacked(batch["keys"]), _unpacked(batch["counts"])):
+            for grams, n in zip(unpacked_keys(batch["keys"]), unpacked(batch["counts"])):
                 yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
 
     return merged.where(F.col("block") == SPELLING).select("keys", "counts").mapInArrow(unpack, "gram long, n long")
@@ -345,8 +361,8 @@ def score_documents(docs: DataFrame, wider: float = WIDER) -> DataFrame:
                 if block != current:
                     current, keys, counts, known = block, [], [], None
                 if not is_text:
-                    keys += _unpacked(batch["keys"][start:end])
-                    counts += _unpacked(batch["counts"][start:end])
+                    keys += unpacked_keys(batch["keys"][start:end])
+                    counts += unpacked(batch["counts"][start:end])
                     start = end
                     continue
                 if known is None:
