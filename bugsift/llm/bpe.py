@@ -11,7 +11,8 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heappop, heappush
 from itertools import chain, compress
 
 import numpy as np
@@ -28,6 +29,8 @@ SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u20
 CONTROLS = regex.compile(r"[\x1c-\x1f]")
 # Chunks whose encoding a worker remembers before it starts anew.
 REMEMBERED_CHUNKS = 600_000
+# Longer words (in bytes) are merged one by one, since each turn of the joint merging reads the whole word.
+LONG_WORD = 500
 
 
 def _byte_letters() -> list[str]:
@@ -123,6 +126,33 @@ class MergeTable:
         order = np.argsort(word_of, kind="stable")
         return ids[order], word_of[order]
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """The rank of each pair that merges."""
+        return dict(zip(self.pairs[::-1].tolist(), self.pair_ranks[::-1].tolist()))
+
+    def merge_long(self, letters: np.ndarray) -> np.ndarray:
+        """Exact encoding of one word, from a queue of its pairs: the earliest merge first, then the leftmost."""
+        ranks = self._merge_rank(letters[:-1], letters[1:])
+        places = np.flatnonzero(ranks < NEVER)
+        queue = sorted(zip(ranks[places].tolist(), places.tolist()))
+        ids, wholes, rank_of, size = [*letters.tolist(), -1], self.wholes.tolist(), self.rank_of, self.size
+        before, after = list(range(-1, len(letters))), list(range(1, len(letters) + 2))
+        while queue:
+            rank, i = heappop(queue)
+            j = after[i]
+            if ids[i] < 0 or ids[j] < 0 or rank_of.get(ids[i] * size + ids[j]) != rank:
+                continue  # one of the two has merged with another token
+            ids[i], ids[j] = wholes[rank], -1
+            after[i] = after[j]
+            before[after[j]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and ids[b] >= 0:
+                    new = rank_of.get(ids[a] * size + ids[b])
+                    if new is not None:
+                        heappush(queue, (new, a))
+        return np.array([i for i in ids if i >= 0], dtype=np.int64)
+
 
 class TokenTree:
     """A prefix tree over the bytes of tokens, walked for many places of a text at once."""
@@ -208,9 +238,12 @@ class Encoder:
         failed[of[inner[~self.table.compatible(ids[inner], ids[inner + 1])]]] = True
         single = self.letter_ids[data]
         single[ends - 1] = self.last_letter_ids[data[ends - 1]]
-        again = failed[word_of]
+        again = (failed & (sizes <= LONG_WORD))[word_of]
         merged, merged_of = self.table.merge(single[again], word_of[again])
-        ids, of = np.r_[ids[~failed[of]], merged], np.r_[of[~failed[of]], merged_of]
+        long_words = np.flatnonzero(failed & (sizes > LONG_WORD)).tolist()
+        long_ids = [self.table.merge_long(single[ends[w] - sizes[w] : ends[w]]) for w in long_words]
+        long_of = np.repeat(np.array(long_words, dtype=np.int64), list(map(len, long_ids)))
+        ids, of = np.concatenate([ids[~failed[of]], merged, *long_ids]), np.concatenate([of[~failed[of]], merged_of, long_of])
         order = np.argsort(of, kind="stable")
         return ids[order], of[order]
 

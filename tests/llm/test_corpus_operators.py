@@ -120,6 +120,7 @@ def test_encoding_equals_the_tokenizers_library():
     rng = random.Random(1)
     texts = ["", " ", "It's ΣΑΣ İx <|endoftext|>a ½ 漢字 \x85 \x1c don't", "a" * 500]
     texts += ["".join(rng.choice("abinthero .é'1") for _ in range(200)) for _ in range(200)]
+    texts += ["".join(rng.choices("abcdefghinorstu", k=k)) for k in (600, 5_000, 200_000)]
     for text, (ids, decoded) in zip(texts, bpe.encoder(path).encode(texts)):
         expected = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == expected
