@@ -1,9 +1,10 @@
 """Problem prediction: the resolved report most similar to an open one, by the cosine of their summary terms.
 
-The search is exact and never pairs all reports. Equal summaries are compared once. Every term names one strong resolved
-summary, its champion, and the best champion of an open summary's terms is a lower bound for its best match. Terms
-too common to reach that bound on their own, all taken together, are then left out of the join: a better match must
-share one of the rarer terms too.
+The search is exact and never pairs all reports. The terms that two summaries share are a subset of each, and summaries
+have few technical terms. So the subsets of all resolved summaries are listed once, each with the shortest summary that
+holds it, and an open summary looks up its own subsets. This work grows with the number of reports, not with its square.
+Texts with more than ``SHORT`` terms, such as pasted stack traces, have too many subsets. They look up those of their
+heaviest terms, which gives a lower bound for the best match, and then meet only the texts that can still reach it.
 """
 
 from __future__ import annotations
@@ -11,11 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bugsift.functions.ranking import dense_index
 from bugsift.operators.attributes import attribute_values, resolved_reports
 from bugsift.operators.cleaning import build_corpus, corpus_tokens
-from bugsift.session import durable
+from bugsift.session import durable, small_side
 
 OPEN_STATUSES = ("NEW", "UNCONFIRMED", "ASSIGNED", "REOPENED")
+# Terms of a text whose subsets are all looked up: at most 2^10 subsets.
+SHORT = 10
+# Texts whose subsets one task lists.
+TEXTS_PER_TASK = 10_000
 
 
 def term_bags(summaries: DataFrame, words: DataFrame) -> DataFrame:
@@ -27,10 +33,74 @@ def term_bags(summaries: DataFrame, words: DataFrame) -> DataFrame:
     return counts.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("term", "c"))).alias("bag"), F.sum(F.col("c") * F.col("c")).alias("sq"))
 
 
+def _numbered(bags: DataFrame, terms: DataFrame) -> DataFrame:
+    """(id, sq, bag): each bag reduced to the numbered terms, as (t, c) with the most frequent term first."""
+    entries = bags.select("id", "sq", F.inline("bag")).join(small_side(terms), "term")
+    return entries.groupBy("id", "sq").agg(F.array_sort(F.collect_list(F.struct("t", "c"))).alias("bag"))
+
+
+def _subsets(bag: Column) -> Column:
+    """Every subset of the heaviest ``SHORT`` terms of a bag, in the order of the terms."""
+    heaviest = F.slice(F.sort_array(F.transform(bag, lambda e: F.struct(e["c"].alias("c"), e["t"].alias("t"))), asc=False), 1, SHORT)
+    chosen = F.array_sort(F.transform(heaviest, lambda e: F.struct(e["t"].alias("t"), e["c"].alias("c"))))
+    none = F.array(F.array().cast("array<struct<t:int,c:bigint>>"))
+    return F.aggregate(chosen, none, lambda found, e: F.concat(found, F.transform(found, lambda some: F.concat(some, F.array(e)))))
+
+
+def _spread(bags: DataFrame) -> DataFrame:
+    """The bags in small partitions, because listing their subsets multiplies them."""
+    return bags.repartition(1 + bags.count() // TEXTS_PER_TASK)
+
+
 def _dot(bag: str, other: str) -> Column:
     """The sum of the products of counts over the shared terms of two bags."""
     theirs = F.map_from_entries(other)
-    return F.aggregate(bag, F.lit(0).cast("long"), lambda total, t: total + t["c"] * F.coalesce(F.try_element_at(theirs, t["term"]), F.lit(0)))
+    return F.aggregate(bag, F.lit(0).cast("long"), lambda total, e: total + e["c"] * F.coalesce(F.try_element_at(theirs, e["t"]), F.lit(0)))
+
+
+def _candidate() -> Column:
+    """Closeness first, then the smallest id."""
+    return F.struct((F.col("dot") * F.col("dot") / F.col("other_sq")).alias("s"), (-F.col("match_id")).alias("m"), "dot", "other_sq")
+
+
+def _best_by_subset(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """(w, b): the best match that shares one of the subsets of each wanted bag.
+
+    Of the known bags with equal counts for a subset, only the one with the smallest sum of squares can be the best.
+    """
+    counts = F.transform("some", lambda e: e["c"]).alias("counts")
+    terms = F.transform("some", lambda e: e["t"]).alias("terms")
+    offered = _spread(known).select("sq", "match_id", F.explode(_subsets(F.col("bag"))).alias("some")).where(F.size("some") > 0)
+    offered = offered.select(terms, counts, "sq", "match_id").groupBy("terms", "counts").agg(F.min(F.struct("sq", "match_id")).alias("k"))
+    asked = _spread(wanted).select("w", F.explode(_subsets(F.col("bag"))).alias("some")).where(F.size("some") > 0)
+    met = asked.select("w", terms, counts.alias("own")).join(offered, "terms")
+    dot = F.aggregate(F.zip_with("own", "counts", lambda a, c: a * c), F.lit(0).cast("long"), lambda total, x: total + x)
+    met = met.select("w", dot.alias("dot"), F.col("k.sq").alias("other_sq"), F.col("k.match_id").alias("match_id"))
+    return met.groupBy("w").agg(F.max(_candidate()).alias("b"))
+
+
+def _best_of_long(wanted: DataFrame, known: DataFrame, bounds: DataFrame) -> DataFrame:
+    """(w, b): the best match at least as good as ``bounds`` among the pairs in which one bag or both are long."""
+    postings = known.select("match_id", "bag", F.col("sq").alias("other_sq"), F.inline("bag"))
+    asked = wanted.join(bounds.select("w", F.col("b.s").alias("least")), "w")
+    own_sq = F.aggregate("bag", F.lit(0).cast("long"), lambda total, e: total + e["c"] * e["c"])
+    slack = 1 - 1e-9  # for rounded quotients
+
+    # A short bag shares few terms, so one of them must make up much of the long one.
+    weight = F.col("least") / (own_sq * F.size("bag")) * slack
+    short = asked.where(F.size("bag") <= SHORT).select("w", F.col("bag").alias("own"), weight.alias("weight"), F.explode("bag.t").alias("t"))
+    long_ones = postings.where(F.size("bag") > SHORT).withColumn("part", F.col("c") * F.col("c") / F.col("other_sq"))
+    heavy = short.join(long_ones, (short["t"] == long_ones["t"]) & (F.col("part") >= F.col("weight")))
+
+    # By Cauchy and Schwarz, a long bag's most frequent terms can't reach the bound alone: a better match has a rarer one too.
+    squares = F.transform("bag", lambda e: e["c"] * e["c"])
+    entries = asked.where(F.size("bag") > SHORT).select("w", "bag", "least", squares.alias("squares"), F.posexplode("bag.t").alias("pos", "t"))
+    reach = F.aggregate(F.slice("squares", 1, F.col("pos") + 1), F.lit(0).cast("long"), lambda total, x: total + x)
+    rare = entries.where(reach >= F.col("least") * slack).select("w", F.col("bag").alias("own"), "t").join(postings, "t")
+
+    columns = ["w", "own", "bag", "other_sq", "match_id"]
+    pairs = heavy.select(columns).unionByName(rare.select(columns))
+    return pairs.withColumn("dot", _dot("own", "bag")).groupBy("w").agg(F.max(_candidate()).alias("b"))
 
 
 def best_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
@@ -40,32 +110,23 @@ def best_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
     row. Similarities are ranked by dot * dot / sq, whole numbers that doubles hold exactly for texts of up to some
     thousand terms, so equal ones tie and different ones don't.
     """
-    known = durable(known.groupBy("bag", "sq").agg(F.min("id").alias("match_id")))
-    wanted = durable(wanted.select("bag", "sq").distinct())
-    postings = known.select(F.explode("bag").alias("t"), F.struct("bag", "sq", "match_id").alias("other")).select("t.term", "t.c", "other")
-    strength = F.col("c") * F.col("c") / F.col("other.sq")
-    terms = postings.groupBy("term").agg(
-        F.count("*").alias("holders"), F.max(F.struct(strength.alias("s"), F.col("other.bag").alias("bag"), F.col("other.sq").alias("sq"))).alias("champion")
-    )
-
-    shared = wanted.select("bag", F.explode("bag").alias("t")).select("bag", "t.term", "t.c").join(terms, "term")
-    dot = _dot("bag", "champion.bag")
-    shared = shared.select("bag", "term", "c", "holders", dot.alias("dot"), F.col("champion.sq").alias("other_sq"))
-    of_bag = Window.partitionBy("bag")
-    bound = F.max(F.struct((F.col("dot") * F.col("dot") / F.col("other_sq")).alias("s"), "dot", "other_sq")).over(of_bag)
-    # The squared counts of the commonest terms up to this one: by Cauchy and Schwarz what they can add at most.
-    reach = F.sum(F.col("c") * F.col("c")).over(of_bag.orderBy(F.desc("holders"), "term"))
-    needed = shared.select("bag", "term", reach.alias("reach"), bound.alias("least")).where(
-        F.col("reach") * F.col("least.other_sq") >= F.col("least.dot") * F.col("least.dot")
-    )
-
-    pairs = needed.select("bag", "term").join(postings.select("term", "other"), "term")
-    pairs = pairs.select("bag", "other.match_id", F.col("other.sq").alias("other_sq"), _dot("bag", "other.bag").alias("dot"))
-    closeness = (F.col("dot") * F.col("dot") / F.col("other_sq")).alias("s")
-    best = pairs.groupBy("bag").agg(F.max(F.struct(closeness, (-F.col("match_id")).alias("m"), "dot", "other_sq")).alias("b"))
-    own_sq = F.aggregate("bag", F.lit(0).cast("long"), lambda total, t: total + t["c"] * t["c"])
-    similarity = F.sqrt(F.col("b.dot") * F.col("b.dot") / (own_sq * F.col("b.other_sq")))
-    return best.select("bag", (-F.col("b.m")).alias("match_id"), similarity.alias("similarity"))
+    known = durable(known.groupBy("bag", "sq").agg(F.min("id").alias("id")))
+    wanted = durable(wanted.groupBy("bag", "sq").agg(F.min("id").alias("id")))
+    holders = known.select(F.explode("bag.term").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    common = holders.join(wanted.select(F.explode("bag.term").alias("term")).distinct(), "term")
+    terms = durable(dense_index(common, [F.desc("n"), F.col("term")], name="t").select("term", F.col("t").cast("int").alias("t")))
+
+    # Terms of one side only don't change which match is the best, so bags that differ in them alone are compared once.
+    known = _numbered(known, terms).groupBy("bag").agg(F.min(F.struct("sq", "id")).alias("k"))
+    known = durable(known.select("bag", F.col("k.sq").alias("sq"), F.col("k.id").alias("match_id")))
+    reduced = durable(_numbered(wanted, terms).withColumn("w", F.min("id").over(Window.partitionBy("bag"))))
+    asked = reduced.where("id = w").select("w", "bag")
+    by_subset = durable(_best_by_subset(asked, known))
+    found = by_subset.unionByName(_best_of_long(asked, known, by_subset)).groupBy("w").agg(F.max("b").alias("b"))
+
+    similarity = F.sqrt(F.col("b.dot") * F.col("b.dot") / (F.col("sq") * F.col("b.other_sq")))
+    matched = reduced.select("id", "w").join(found, "w").join(wanted, "id")
+    return matched.select("bag", (-F.col("b.m")).alias("match_id"), similarity.alias("similarity"))
 
 
 def suggest_solution(reports: DataFrame, history: DataFrame, words: DataFrame) -> DataFrame:
