@@ -94,22 +94,26 @@ def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_word_counts_watermarked(spark: SparkSession, tables_dir: str, delay: str = "10 minutes") -> DataFrame:
     """Sliding-window word counts with a watermark: windows are final once the watermark passes them,
-    state for older windows is dropped, and records later than the watermark are ignored."""
+    state for older panes is dropped, and records later than the watermark are ignored.
+
+    The stream counts each record once, in its 10-second pane, not in each of its thirty windows. Reading sums the final
+    panes into windows.
+    """
     out = fresh_folder(spark, "stream-word-counts-watermarked")
     words = S.raw_words(S.table_feed(tables_dir).read(spark)).withWatermark("timestamp", delay)
     query = (
-        S.windowed_counts(words)
+        S.pane_counts(words)
         .writeStream.outputMode("append")
         .format("parquet")
-        .option("path", f"{out}/counts")
+        .option("path", f"{out}/panes")
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema("window_start timestamp, window_end timestamp, word string, n bigint").parquet(
-        f"{out}/counts"
-    )
+    panes = spark.read.schema("pane_start timestamp, word string, n bigint").parquet(f"{out}/panes")
+    # A window that ends later still lacks panes.
+    return S.windows_of_panes(panes).where(F.col("window_end") <= F.lit(S.final_watermark(query)).cast("timestamp"))
 
 
 def stream_route_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ Stateless jobs (parse, clean, route, offsets) run per micro-batch inside
 ``<output>/batch_id=<n>/attempt=<id>`` and nothing is ever deleted; readers
 take, for every batch, the first attempt whose write committed (``_SUCCESS``).
 A batch replayed after a failure or a restart therefore counts once, and with
-the checkpoint this gives exactly-once output. The sliding-window word count
-keeps its counts in the state store.
+the checkpoint this gives exactly-once output. The word count with a watermark
+keeps the counts of its open panes in the state store.
 """
 
 from __future__ import annotations
@@ -122,30 +122,26 @@ def raw_words(records: DataFrame) -> DataFrame:
     return records.select("timestamp", F.explode(F.split("value", " ", -1)).alias("word")).where(F.col("word") != "")
 
 
-def windowed_counts(words: DataFrame) -> DataFrame:
-    """Word counts in 5-minute event-time windows sliding every 10 seconds."""
-    counted = words.groupBy(F.window("timestamp", WINDOW_LENGTH, WINDOW_SLIDE), "word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return counted.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "n"
-    )
-
-
 def pane_counts(words: DataFrame) -> DataFrame:
     """(pane_start, word, n): word counts in panes as long as one slide of the windows."""
-    pane = F.window("timestamp", WINDOW_SLIDE)["start"].alias("pane_start")
-    return words.groupBy(pane, "word").agg(F.count(F.lit(1)).alias("n"))
+    counted = words.groupBy(F.window("timestamp", WINDOW_SLIDE), "word").agg(F.count(F.lit(1)).alias("n"))
+    return counted.select(F.col("window.start").alias("pane_start"), "word", "n")
 
 
 def windows_of_panes(panes: DataFrame) -> DataFrame:
-    """The counts of ``windowed_counts`` from those of panes, however many rows a pane and word have."""
+    """Word counts in 5-minute windows sliding every 10 seconds, from those of panes, however many rows a pane and word have."""
     summed = panes.groupBy("pane_start", "word").agg(F.sum("n").alias("n"))
     spread = summed.select(F.window("pane_start", WINDOW_LENGTH, WINDOW_SLIDE).alias("window"), "word", "n")
     counted = spread.groupBy("window", "word").agg(F.sum("n").alias("n"))
     return counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "n")
 
 
+def final_watermark(query: StreamingQuery) -> str | None:
+    """The event time up to which a finished stream with a watermark has given its results; None if it read no records."""
+    progress = query.lastProgress
+    return progress["eventTime"].get("watermark") if progress else None
+
+
 def batch_writer(out_dir: str, build: Callable[[DataFrame, int], dict[str, DataFrame]]):
     """foreachBatch function writing each named output of a batch to a new attempt folder."""
 

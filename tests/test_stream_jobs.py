@@ -65,6 +65,20 @@ def test_watermarked_counts_never_exceed_full_counts(spark, sf001):
         assert 0 < r["n"] <= full[(normalise(r["window_start"]), r["word"])]
 
 
+def test_watermarked_stream_keeps_each_record_once(spark, tmp_path, monkeypatch):
+    # Made-up records: the last one moves the watermark to 12:20:05.
+    values = [("12:00:03", "a b a"), ("12:00:08", "a"), ("12:00:12", "a"), ("12:19:00", "b"), ("12:30:05", "c")]
+    rows = [("t", 0, i, f"2017-01-10 {at}", None, value) for i, (at, value) in enumerate(values)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp string, key string, value string")
+    records.withColumn("timestamp", F.col("timestamp").cast("timestamp")).write.parquet(str(tmp_path / "report_feed.parquet"))
+    monkeypatch.setattr(SJ, "fresh_folder", lambda spark, name: str(tmp_path / name))
+    found = {(normalise(r["window_start"]), r["word"]): r["n"] for r in SJ.stream_word_counts_watermarked(spark, str(tmp_path)).collect()}
+    full = SJ.stream_word_counts(spark, str(tmp_path)).where("window_end <= timestamp '2017-01-10 12:20:05'").collect()
+    assert found == {(normalise(r["window_start"]), r["word"]): r["n"] for r in full} and len(found) > 60
+    panes = spark.read.parquet(str(tmp_path / "stream-word-counts-watermarked" / "panes")).collect()
+    assert sorted((r["word"], r["n"]) for r in panes) == [("a", 1), ("a", 3), ("b", 1), ("b", 1)]
+
+
 def test_parse_reports_on_odd_tables(spark, odd):
     assert_matches(SJ.stream_parse_reports(spark, odd), odd, S.STREAM_PARSE_REPORTS_SQL)
 
