@@ -2,7 +2,7 @@
 
 Each dump file is one JSON object mapping report ids (as text) to lists of
 ``{when, what, who}`` changes, under ``dump/<attribute>/``. Files are parsed
-one per row: a small Python helper, run by Spark in Arrow batches, lists the
+one per row: a small Python helper, run by Spark on a few files at a time, lists the
 top-level members in file order, with each value cut out of the text as compact JSON;
 invalid files go to a quarantine output. Flattening the members into typed
 change rows is done with built-in VARIANT expressions.
@@ -16,7 +16,6 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,15 +96,8 @@ def parse_members(content: str | None) -> tuple[bool, list[tuple[str, str]]]:
         return False, []
 
 
-@F.pandas_udf(MEMBERS)
-def _members_udf(contents: pd.Series) -> pd.DataFrame:
-    parsed = [parse_members(c) for c in contents]
-    return pd.DataFrame(
-        {
-            "valid": [v for v, _ in parsed],
-            "members": [[{"key": k, "value": val} for k, val in m] for _, m in parsed],
-        }
-    )
+# Files come to Python a hundred at a time. An Arrow batch would hold up to ten thousand whole files and their members.
+_members_udf = F.udf(parse_members, MEMBERS, useArrow=False)
 
 
 @dataclass

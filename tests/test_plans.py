@@ -16,6 +16,14 @@ def test_cleaning_and_scoring_have_no_python_udf(spark, sf0001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
 
 
+def test_dump_files_reach_python_in_small_groups(spark):
+    from bugsift.sources import tracker_dumps as D
+
+    files = spark.range(3).selectExpr("'{}' AS content")
+    plan = _plan(files.select(D._members_udf("content")))
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
     plan = _plan(J.attach_attributes(spark, sf0001))
     assert "PushedFilters: [IsNotNull(current_status), EqualTo(current_status,RESOLVED)]" in plan
