@@ -25,6 +25,9 @@ from bugsift.session import small_side
 
 EXACT = "decimal(38,0)"
 
+# Lines that one task compares with the templates: each may pair with every template.
+LINES_PER_TASK = 5_000
+
 
 def summary_lines(history: DataFrame) -> DataFrame:
     """(id, line): the first summary of every report with one, resolved or not."""
@@ -100,6 +103,11 @@ def match_positional(lines: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """The lines in small partitions by id, because pairing them with templates multiplies them."""
+    return lines.repartition(1 + lines.count() // LINES_PER_TASK, "id")
+
+
 def _bag(lines: DataFrame, id_col: str) -> DataFrame:
     words = lines.select(F.col(id_col).cast("long").alias("id"), F.explode(space_words(F.col("line"))).alias("word"))
     return words.where(F.col("word") != "").groupBy("id", "word").agg(F.count(F.lit(1)).alias("c"))
@@ -107,7 +115,7 @@ def _bag(lines: DataFrame, id_col: str) -> DataFrame:
 
 def match_cosine(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """Bag-of-words cosine similarity for every line/template pair sharing a word (similarity > 0)."""
-    lb = _bag(lines, "id")
+    lb = _bag(_spread(lines), "id")
     tb = _bag(templates, "template_id").select(F.col("id").alias("template_id"), "word", F.col("c").alias("tc"))
     l_norm = lb.groupBy("id").agg(F.sum(F.col("c") * F.col("c")).alias("ls"))
     t_norm = tb.groupBy("template_id").agg(F.sum(F.col("tc") * F.col("tc")).alias("ts"))

@@ -7,6 +7,8 @@ import math
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from bugsift.operators import templates as TM
 from bugsift.plans import match_jobs as X
 from bugsift.plans import match_sql as S
@@ -81,3 +83,16 @@ def test_equal_word_bags_have_similarity_one(spark):
     matches = TM.match_templates(lines, templates)
     assert {r["similarity"] for r in matches.collect()} == {1.0}
     assert {r["id"]: r["template_id"] for r in TM.best_template(matches).collect()} == {1: 9, 2: 7, 3: 6}
+
+
+def _many_lines(spark):
+    lines = spark.range(200).selectExpr("id", "concat('npe in part', id) AS line")
+    return lines, spark.createDataFrame([(1, "npe in swt"), (2, "npe")], "template_id long, line string")
+
+
+def test_a_task_pairs_few_lines_with_templates(spark, monkeypatch):
+    monkeypatch.setattr(TM, "LINES_PER_TASK", 10)
+    matches = TM.match_cosine(*_many_lines(spark))
+    assert matches.count() == 400
+    per_task = matches.groupBy(F.spark_partition_id()).agg(F.count_distinct("id").alias("n")).collect()
+    assert max(r["n"] for r in per_task) <= 40
