@@ -96,3 +96,10 @@ def test_a_task_pairs_few_lines_with_templates(spark, monkeypatch):
     assert matches.count() == 400
     per_task = matches.groupBy(F.spark_partition_id()).agg(F.count_distinct("id").alias("n")).collect()
     assert max(r["n"] for r in per_task) <= 40
+
+
+def test_a_task_ranks_the_matches_of_few_lines(spark, monkeypatch):
+    monkeypatch.setattr(TM, "LINES_PER_TASK", 10)
+    best = TM.best_template(TM.match_cosine(*_many_lines(spark)))
+    assert {r["template_id"] for r in best.collect()} == {1}
+    assert max(r["count"] for r in best.groupBy(F.spark_partition_id()).count().collect()) <= 40
