@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from bugsift.operators import topics
 from bugsift.plans import model_jobs
@@ -36,3 +37,17 @@ def test_tables_without_reports_have_no_topics(spark, sf0001):
     for name in ("bug_reports", "bug_history", "word_lists"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
     assert model_jobs.describe_topics(spark, folder).count() == 0
+
+
+def test_topics_are_fitted_from_vectors_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(score):
+        made.add(1)
+        return score
+
+    score = F.udf(counted, "double")(F.col("id") + 1.0)
+    indices = F.array(F.lit(0), (F.col("id") % 2 + 1).cast("int"))
+    vectors = spark.range(20).select("id", F.lit(3).alias("size"), indices.alias("indices"), F.array(score, F.lit(2.0)).alias("values"))
+    topics.fit_topics(vectors, 3, k=2, max_iter=2)
+    assert made.value == 20
