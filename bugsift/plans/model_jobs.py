@@ -164,9 +164,10 @@ def fit_topics_online(spark: SparkSession, tables_dir: str, model_dir: str | Non
 def describe_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted topics' top V div 5 terms with weights, decoded to terms; no rows without scored terms."""
     m = ReportModel(spark, tables_dir)
-    if m.vectors.where(F.size("indices") > 0).isEmpty():
+    vectors = durable(m.vectors)
+    if vectors.where(F.size("indices") > 0).isEmpty():
         return spark.createDataFrame([], "topic int, rank int, term string, weight double")
-    model = TP.fit_topics(m.vectors, m.n_terms, m.topics)
+    model = TP.fit_topics(vectors, m.n_terms, m.topics)
     return TP.describe_topics(model, m.vocabulary, m.n_terms, m.topics)
 
 
