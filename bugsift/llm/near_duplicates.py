@@ -16,6 +16,7 @@ all pairs that are not similar inside the join itself, so that they are never wr
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ PERCENT = 75
 COMMON_SHARE = 1e-4
 KEY_SLOTS = 2**20
 BEFORE = 4
+# Rare shingles are brought together in so many passes, because all at once take more disk than any other step.
+PASSES = 2
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -169,15 +172,20 @@ def shared_prefixes(found: DataFrame, work: Workspace, percent: int = PERCENT) -
     rare = found.select("bunch", "n", F.posexplode("rare").alias("place", "shingle"))
     rare = rare.select("shingle", "bunch", (F.col("n").cast("long") * 2**31 + F.col("place")).alias("at"))
     holders = Window.partitionBy("shingle")
-    rare = (
-        rare.withColumn("least", F.min("bunch").over(holders))
-        .withColumn("most", F.max("bunch").over(holders))
-        .where("least < most")
-        .select("shingle", "bunch", F.expr("cast(at div 2147483648 as int)").alias("n"), F.expr("cast(at % 2147483648 as int)").alias("place"))
-    )
+    parts = []
+    for i in range(PASSES):
+        part = (
+            rare.where(F.pmod("shingle", F.lit(PASSES)) == i)
+            .withColumn("least", F.min("bunch").over(holders))
+            .withColumn("most", F.max("bunch").over(holders))
+            .where("least < most")
+            .select("shingle", "bunch", F.expr("cast(at div 2147483648 as int)").alias("n"), F.expr("cast(at % 2147483648 as int)").alias("place"))
+        )
+        parts.append(work.write(part.distinct(), "shared-rare-shingles"))
     common = found.select("bunch", "n", F.size("rare").alias("before"), F.posexplode("common").alias("i", "shingle"))
     common = common.select("shingle", "bunch", "n", (F.col("before") + F.col("i")).alias("place"))
-    held = work.write(rare.union(common).distinct(), "shared-shingles")
+    parts.append(work.write(common.distinct(), "common-shingles"))
+    held = reduce(DataFrame.union, parts)
 
     smallest = held.groupBy("shingle").agg(F.min("n").alias("m"), F.min("bunch").alias("least"), F.max("bunch").alias("most"))
     partner = F.greatest(F.col("m"), F.col("n") * percent / 100)
@@ -187,7 +195,7 @@ def shared_prefixes(found: DataFrame, work: Workspace, percent: int = PERCENT) -
         .select("shingle", "bunch", "n", "place"),
         "linkable-shingles",
     )
-    work.remove(held)
+    work.remove(*parts)
     others = linkable.select(F.col("shingle").alias("_s"), F.col("bunch").alias("_b"), F.col("n").alias("_n"), F.col("place").alias("_p"))
     passes = (F.col("shingle") == F.col("_s")) & (F.col("bunch") != F.col("_b")) & may_link("n", "place", "_n", "_p", percent)
     shared = work.write(linkable.join(others, passes, "left_semi"), "shared-prefixes")
@@ -242,18 +250,11 @@ def _pairs_still_apart(
     before = F.coalesce(F.slice("prefix", start, length), F.array().cast("array<long>")).alias("before")
     held = held.join(prefixes, "bunch", "left").select("shingle", "class", "component", "n", "place", before)
     held = held.join(classes.select("class", "bits"), "class")
-    others = held.select(
-        "shingle",
-        F.col("class").alias("other"),
-        F.col("component").alias("theirs"),
-        F.col("n").alias("m"),
-        F.col("place").alias("at"),
-        F.col("bits").alias("their_bits"),
-        F.col("before").alias("their_before"),
-    )
-    apart = (F.col("component") < F.col("theirs")) & may_link("n", "place", "m", "at", percent)
-    apart = apart & ~F.arrays_overlap("before", "their_before") & may_be_similar("bits", "n", "their_bits", "m", percent)
-    return held.join(others, "shingle").where(apart).select("class", "other").distinct()
+    # Both sides have the same columns, so they share one shuffle.
+    pairs = held.alias("a").join(held.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
+    apart = (F.col("a.component") < F.col("b.component")) & may_link("a.n", "a.place", "b.n", "b.place", percent)
+    apart = apart & ~F.arrays_overlap("a.before", "b.before") & may_be_similar("a.bits", "a.n", "b.bits", "b.n", percent)
+    return pairs.where(apart).select("a.class", F.col("b.class").alias("other")).distinct()
 
 
 def shingle_sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, work: Workspace) -> DataFrame:
