@@ -25,8 +25,9 @@ from bugsift.session import small_side
 
 EXACT = "decimal(38,0)"
 
-# Lines that one task compares with the templates: each may pair with every template.
+# Lines that one task compares with the templates. Each may pair with every template, so many templates leave fewer lines to a task.
 LINES_PER_TASK = 5_000
+PAIRS_PER_TASK = 200_000
 
 
 def summary_lines(history: DataFrame) -> DataFrame:
@@ -103,33 +104,29 @@ def match_positional(lines: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
-def _spread(lines: DataFrame) -> DataFrame:
+def _spread(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """The lines in small partitions by id, because pairing them with templates multiplies them."""
-    return lines.repartition(1 + lines.count() // LINES_PER_TASK, "id")
+    n = lines.count()
+    return lines.repartition(1 + max(n // LINES_PER_TASK, n * templates.count() // PAIRS_PER_TASK), "id")
 
 
 def _bag(lines: DataFrame, id_col: str) -> DataFrame:
+    """(id, sq, word, c): the count of each word of a line, with the sum of the line's squared counts."""
     words = lines.select(F.col(id_col).cast("long").alias("id"), F.explode(space_words(F.col("line"))).alias("word"))
-    return words.where(F.col("word") != "").groupBy("id", "word").agg(F.count(F.lit(1)).alias("c"))
+    counts = words.where(F.col("word") != "").groupBy("id", "word").agg(F.count(F.lit(1)).alias("c"))
+    bags = counts.groupBy("id").agg(F.sum(F.col("c") * F.col("c")).alias("sq"), F.collect_list(F.struct("word", "c")).alias("bag"))
+    return bags.select("id", "sq", F.inline("bag"))
 
 
 def match_cosine(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """Bag-of-words cosine similarity for every line/template pair sharing a word (similarity > 0)."""
-    lb = _bag(_spread(lines), "id")
-    tb = _bag(templates, "template_id").select(F.col("id").alias("template_id"), "word", F.col("c").alias("tc"))
-    l_norm = lb.groupBy("id").agg(F.sum(F.col("c") * F.col("c")).alias("ls"))
-    t_norm = tb.groupBy("template_id").agg(F.sum(F.col("tc") * F.col("tc")).alias("ts"))
-    dots = lb.join(small_side(tb), "word").groupBy("id", "template_id").agg(
-        F.sum(F.col("c") * F.col("tc")).alias("dot")
-    )
+    lb = _bag(_spread(lines, templates), "id")
+    tb = _bag(templates, "template_id").select(F.col("id").alias("template_id"), F.col("sq").alias("t_sq"), "word", F.col("c").alias("tc"))
+    # The sums of squares come with the words, so that a task holds its pairs in one aggregation only and never joins them.
+    dots = lb.join(small_side(tb), "word").groupBy("id", "template_id", "sq", "t_sq").agg(F.sum(F.col("c") * F.col("tc")).alias("dot"))
     # One division of whole numbers: equal word bags give exactly 1, and equal similarities equal values.
-    similarity = F.sqrt(F.col("dot") * F.col("dot") / (F.col("ls") * F.col("ts")))
-    return (
-        dots.join(l_norm, "id")
-        .join(small_side(t_norm), "template_id")
-        .select("id", "template_id", similarity.alias("similarity"))
-        .where(F.col("similarity") > 0)
-    )
+    similarity = F.sqrt(F.col("dot") * F.col("dot") / (F.col("sq") * F.col("t_sq")))
+    return dots.select("id", "template_id", similarity.alias("similarity")).where(F.col("similarity") > 0)
 
 
 def best_template(matches: DataFrame) -> DataFrame:

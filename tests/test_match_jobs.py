@@ -103,3 +103,10 @@ def test_a_task_ranks_the_matches_of_few_lines(spark, monkeypatch):
     best = TM.best_template(TM.match_cosine(*_many_lines(spark)))
     assert {r["template_id"] for r in best.collect()} == {1}
     assert max(r["count"] for r in best.groupBy(F.spark_partition_id()).count().collect()) <= 40
+
+
+def test_many_templates_leave_fewer_lines_to_a_task(spark, monkeypatch):
+    monkeypatch.setattr(TM, "PAIRS_PER_TASK", 20, raising=False)
+    matches = TM.match_cosine(*_many_lines(spark))
+    assert matches.count() == 400
+    assert max(r["count"] for r in matches.groupBy(F.spark_partition_id()).count().collect()) <= 80
