@@ -9,11 +9,10 @@ heaviest terms, which gives a lower bound for the best match, and then meet only
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bugsift.functions.ranking import dense_index
-from bugsift.operators.attributes import attribute_values, resolved_reports
+from bugsift.operators.attributes import RESOLVED, attribute_values
 from bugsift.operators.cleaning import build_corpus, corpus_tokens
 from bugsift.session import durable, small_side
 
@@ -21,7 +20,7 @@ OPEN_STATUSES = ("NEW", "UNCONFIRMED", "ASSIGNED", "REOPENED")
 # Terms of a text whose subsets are all looked up: at most 2^10 subsets.
 SHORT = 10
 # Texts whose subsets one task lists.
-TEXTS_PER_TASK = 10_000
+TEXTS_PER_TASK = 2_500
 
 
 def term_bags(summaries: DataFrame, words: DataFrame) -> DataFrame:
@@ -30,26 +29,36 @@ def term_bags(summaries: DataFrame, words: DataFrame) -> DataFrame:
     Texts without terms have no row.
     """
     counts = corpus_tokens(build_corpus(summaries, words)).groupBy("id", "term").agg(F.count("*").alias("c"))
-    return counts.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("term", "c"))).alias("bag"), F.sum(F.col("c") * F.col("c")).alias("sq"))
+    return counts.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("term", "c"))).alias("bag"), F.sum(F.col("c") * F.col("c")).alias("sq"))
+
+
+def _shared_terms(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """(term, t): the terms that both sides hold, numbered so that the most frequent come first."""
+    sides = [bags.select(F.explode("bag.term").alias("term"), F.lit(own).alias("own")) for own, bags in enumerate([known, wanted])]
+    counts = sides[0].union(sides[1]).groupBy("term").agg(F.sum(1 - F.col("own")).alias("n"), F.sum("own").alias("m"))
+    ordered = counts.where("n > 0 and m > 0").orderBy(F.desc("n"), "term")
+    return durable(ordered.select("term", F.monotonically_increasing_id().alias("t")))
 
 
 def _numbered(bags: DataFrame, terms: DataFrame) -> DataFrame:
     """(id, sq, bag): each bag reduced to the numbered terms, as (t, c) with the most frequent term first."""
-    entries = bags.select("id", "sq", F.inline("bag")).join(small_side(terms), "term")
-    return entries.groupBy("id", "sq").agg(F.array_sort(F.collect_list(F.struct("t", "c"))).alias("bag"))
+    entries = bags.select("id", "sq", F.inline("bag")).join(terms, "term")
+    return entries.groupBy("id", "sq").agg(F.sort_array(F.collect_list(F.struct("t", "c"))).alias("bag"))
 
 
-def _subsets(bag: Column) -> Column:
-    """Every subset of the heaviest ``SHORT`` terms of a bag, in the order of the terms."""
-    heaviest = F.slice(F.sort_array(F.transform(bag, lambda e: F.struct(e["c"].alias("c"), e["t"].alias("t"))), asc=False), 1, SHORT)
-    chosen = F.array_sort(F.transform(heaviest, lambda e: F.struct(e["t"].alias("t"), e["c"].alias("c"))))
-    none = F.array(F.array().cast("array<struct<t:int,c:bigint>>"))
-    return F.aggregate(chosen, none, lambda found, e: F.concat(found, F.transform(found, lambda some: F.concat(some, F.array(e)))))
+def _subsets(bags: DataFrame, *kept: str) -> DataFrame:
+    """Every subset of the heaviest ``SHORT`` terms of each bag: the ``kept`` columns, terms (in order) and their counts.
 
-
-def _spread(bags: DataFrame) -> DataFrame:
-    """The bags in small partitions, because listing their subsets multiplies them."""
-    return bags.repartition(1 + bags.count() // TEXTS_PER_TASK)
+    The bags are put in small partitions first, because this multiplies them.
+    """
+    heaviest = F.slice(F.sort_array(F.transform("bag", lambda e: F.struct(e["c"].alias("c"), e["t"].alias("t"))), asc=False), 1, SHORT)
+    chosen = F.sort_array(F.transform(heaviest, lambda e: F.struct(e["t"].alias("t"), e["c"].alias("c")))).alias("chosen")
+    spread = bags.repartition(1 + bags.count() // TEXTS_PER_TASK).select(*kept, chosen)
+    # Bit i of the number of a subset tells whether it has term i.
+    numbers = F.explode(F.expr("sequence(1, shiftleft(1, size(chosen)) - 1)")).alias("number")
+    numbered = spread.select(*kept, F.col("chosen.t").alias("t"), F.col("chosen.c").alias("c"), numbers)
+    terms, counts = [F.filter(part, lambda _, i: F.getbit("number", i) == 1) for part in ("t", "c")]
+    return numbered.select(*kept, terms.alias("terms"), counts.alias("counts"))
 
 
 def _dot(bag: str, other: str) -> Column:
@@ -68,65 +77,59 @@ def _best_by_subset(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
     Of the known bags with equal counts for a subset, only the one with the smallest sum of squares can be the best.
     """
-    counts = F.transform("some", lambda e: e["c"]).alias("counts")
-    terms = F.transform("some", lambda e: e["t"]).alias("terms")
-    offered = _spread(known).select("sq", "match_id", F.explode(_subsets(F.col("bag"))).alias("some")).where(F.size("some") > 0)
-    offered = offered.select(terms, counts, "sq", "match_id").groupBy("terms", "counts").agg(F.min(F.struct("sq", "match_id")).alias("k"))
-    asked = _spread(wanted).select("w", F.explode(_subsets(F.col("bag"))).alias("some")).where(F.size("some") > 0)
-    met = asked.select("w", terms, counts.alias("own")).join(offered, "terms")
+    # A hash comes first in the keys, because whole arrays are slow to sort by.
+    key = F.xxhash64("terms").alias("h")
+    offered = _subsets(known, "sq", "match_id").groupBy(key, "terms", "counts").agg(F.min(F.struct("sq", "match_id")).alias("k"))
+    met = _subsets(wanted, "w").select("w", key, "terms", F.col("counts").alias("own")).join(offered, ["h", "terms"])
     dot = F.aggregate(F.zip_with("own", "counts", lambda a, c: a * c), F.lit(0).cast("long"), lambda total, x: total + x)
     met = met.select("w", dot.alias("dot"), F.col("k.sq").alias("other_sq"), F.col("k.match_id").alias("match_id"))
     return met.groupBy("w").agg(F.max(_candidate()).alias("b"))
 
 
-def _best_of_long(wanted: DataFrame, known: DataFrame, bounds: DataFrame) -> DataFrame:
-    """(w, b): the best match at least as good as ``bounds`` among the pairs in which one bag or both are long."""
-    postings = known.select("match_id", "bag", F.col("sq").alias("other_sq"), F.inline("bag"))
-    asked = wanted.join(bounds.select("w", F.col("b.s").alias("least")), "w")
-    own_sq = F.aggregate("bag", F.lit(0).cast("long"), lambda total, e: total + e["c"] * e["c"])
-    slack = 1 - 1e-9  # for rounded quotients
+def _best_of_long(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """(w, b): the best match at least as good as the one in ``asked`` (w, bag, b) among the pairs in which one bag or both are long.
 
-    # A short bag shares few terms, so one of them must make up much of the long one.
-    weight = F.col("least") / (own_sq * F.size("bag")) * slack
-    short = asked.where(F.size("bag") <= SHORT).select("w", F.col("bag").alias("own"), weight.alias("weight"), F.explode("bag.t").alias("t"))
-    long_ones = postings.where(F.size("bag") > SHORT).withColumn("part", F.col("c") * F.col("c") / F.col("other_sq"))
-    heavy = short.join(long_ones, (short["t"] == long_ones["t"]) & (F.col("part") >= F.col("weight")))
+    What two such bags share may be listed for neither, so ``b`` may be null.
+    """
 
-    # By Cauchy and Schwarz, a long bag's most frequent terms can't reach the bound alone: a better match has a rarer one too.
-    squares = F.transform("bag", lambda e: e["c"] * e["c"])
-    entries = asked.where(F.size("bag") > SHORT).select("w", "bag", "least", squares.alias("squares"), F.posexplode("bag.t").alias("pos", "t"))
-    reach = F.aggregate(F.slice("squares", 1, F.col("pos") + 1), F.lit(0).cast("long"), lambda total, x: total + x)
-    rare = entries.where(reach >= F.col("least") * slack).select("w", F.col("bag").alias("own"), "t").join(postings, "t")
+    def total(squares: Column, n: Column | int) -> Column:
+        return F.aggregate(F.slice(squares, 1, n), F.lit(0).cast("long"), lambda x, y: x + y)
 
-    columns = ["w", "own", "bag", "other_sq", "match_id"]
-    pairs = heavy.select(columns).unionByName(rare.select(columns))
+    # Two bags meet at the rarest term they share. By Cauchy and Schwarz, dot * dot is at most the squares of the wanted bag up
+    # to this term times as many squares of the known one, so the most frequent terms alone can't reach the bound.
+    squares = F.transform("bag", lambda e: e["c"] * e["c"])
+    entries = asked.select("w", "bag", F.coalesce("b.s", F.lit(0.0)).alias("least"), squares.alias("squares"), F.posexplode("bag.t").alias("pos", "t"))
+    reach = total(F.col("squares"), F.col("pos") + 1).alias("reach")
+    entries = entries.select("w", F.col("bag").alias("own"), (F.col("least") * (1 - 1e-9)).alias("least"), reach, "pos", "t").where("reach >= least")
+    heaviest = F.sort_array(squares, asc=False)
+    shares = F.array(*[total(heaviest, n) / F.col("sq") for n in range(1, SHORT + 1)], F.lit(1.0))
+    postings = known.select("match_id", "bag", F.col("sq").alias("other_sq"), shares.alias("shares")).select("*", F.explode("bag.t").alias("t"))
+
+    enough = F.col("reach") * F.element_at("shares", F.least(F.col("pos") + 1, F.lit(SHORT + 1))) >= F.col("least")
+    to_long = entries.where(F.size("own") <= SHORT).join(postings.where(F.size("bag") > SHORT), "t")
+    pairs = to_long.union(entries.where(F.size("own") > SHORT).join(postings, "t")).where(enough)
     return pairs.withColumn("dot", _dot("own", "bag")).groupBy("w").agg(F.max(_candidate()).alias("b"))
 
 
 def best_matches(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """The most similar bag of ``known`` for each distinct bag of ``wanted`` (both id, bag, sq).
+    """The most similar bag of ``known`` for each bag of ``wanted`` (both id, bag, sq).
 
-    Returns bag, match_id and similarity; ties go to the smallest id. Bags that share no term with any known one have no
+    Returns id, match_id and similarity; ties go to the smallest id. Bags that share no term with any known one have no
     row. Similarities are ranked by dot * dot / sq, whole numbers that doubles hold exactly for texts of up to some
     thousand terms, so equal ones tie and different ones don't.
     """
-    known = durable(known.groupBy("bag", "sq").agg(F.min("id").alias("id")))
-    wanted = durable(wanted.groupBy("bag", "sq").agg(F.min("id").alias("id")))
-    holders = known.select(F.explode("bag.term").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    common = holders.join(wanted.select(F.explode("bag.term").alias("term")).distinct(), "term")
-    terms = durable(dense_index(common, [F.desc("n"), F.col("term")], name="t").select("term", F.col("t").cast("int").alias("t")))
-
+    terms = small_side(_shared_terms(wanted, known))
     # Terms of one side only don't change which match is the best, so bags that differ in them alone are compared once.
     known = _numbered(known, terms).groupBy("bag").agg(F.min(F.struct("sq", "id")).alias("k"))
     known = durable(known.select("bag", F.col("k.sq").alias("sq"), F.col("k.id").alias("match_id")))
-    reduced = durable(_numbered(wanted, terms).withColumn("w", F.min("id").over(Window.partitionBy("bag"))))
-    asked = reduced.where("id = w").select("w", "bag")
-    by_subset = durable(_best_by_subset(asked, known))
-    found = by_subset.unionByName(_best_of_long(asked, known, by_subset)).groupBy("w").agg(F.max("b").alias("b"))
+    wanted = durable(_numbered(wanted, terms))
+    asked = durable(wanted.groupBy("bag").agg(F.min("id").alias("w")))
+    asked = durable(asked.join(_best_by_subset(asked, known), "w", "left"))
+    of_long = _best_of_long(asked, known).withColumnRenamed("b", "other")
+    found = asked.join(of_long, "w", "left").select("bag", F.greatest("b", "other").alias("b")).where("b is not null")
 
     similarity = F.sqrt(F.col("b.dot") * F.col("b.dot") / (F.col("sq") * F.col("b.other_sq")))
-    matched = reduced.select("id", "w").join(found, "w").join(wanted, "id")
-    return matched.select("bag", (-F.col("b.m")).alias("match_id"), similarity.alias("similarity"))
+    return wanted.join(found, "bag").select("id", (-F.col("b.m")).alias("match_id"), similarity.alias("similarity"))
 
 
 def suggest_solution(reports: DataFrame, history: DataFrame, words: DataFrame) -> DataFrame:
@@ -136,11 +139,11 @@ def suggest_solution(reports: DataFrame, history: DataFrame, words: DataFrame) -
     keeps its row, with nulls.
     """
     first = durable(attribute_values(history, ["short_desc", "resolution"], "first"))
+    compared = reports.where(F.col("current_status").isin(*OPEN_STATUSES, RESOLVED))
+    compared = compared.select("id", (F.col("current_status") == RESOLVED).alias("solved")).distinct()
     summaries = first.select("id", F.col("short_desc").alias("text")).where("text is not null")
-    bags = durable(term_bags(summaries, words))
-    waiting = reports.where(F.col("current_status").isin(*OPEN_STATUSES)).select("id").distinct()
-    open_bags = waiting.join(bags, "id")
-    matches = best_matches(open_bags, resolved_reports(reports).select("id").join(bags, "id"))
-    matched = open_bags.join(matches, "bag").select("id", "match_id", "similarity")
+    bags = durable(term_bags(summaries, words).join(compared, "id"))
+    matches = best_matches(bags.where("not solved"), bags.where("solved"))
     solved = first.select(F.col("id").alias("match_id"), "resolution")
-    return waiting.join(matched, "id", "left").join(solved, "match_id", "left").select("id", "match_id", "similarity", "resolution")
+    waiting = compared.where("not solved").select("id")
+    return waiting.join(matches, "id", "left").join(solved, "match_id", "left").select("id", "match_id", "similarity", "resolution")

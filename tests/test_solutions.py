@@ -49,6 +49,17 @@ def test_equals_a_comparison_of_all_reports(spark):
     assert suggest_solution(reports.limit(0), history, words).count() == 0
 
 
+def test_finds_a_long_text_by_one_of_its_lesser_terms(spark):
+    many = " ".join(f"term{k}x" for k in range(11))
+    summary = {1: "swt2", 2: many, 3: f"{many} {many} swt2"}
+    status = {1: "NEW", 2: "NEW", 3: "RESOLVED"}
+    reports = spark.createDataFrame([(i, 0, "r", s, "") for i, s in status.items()], "id long, opening long, reporter string, current_status string, current_resolution string")
+    history = spark.createDataFrame([("short_desc", i, 5, s, None) for i, s in summary.items()], "attribute string, id long, changed_at long, what string, who string")
+    words = spark.createDataFrame([("dictionary", "the")], "list string, word string")
+    found = {r["id"]: (r["match_id"], round(r["similarity"], 12), r["resolution"]) for r in suggest_solution(reports, history, words).collect()}
+    assert found == direct(status, summary, {})
+
+
 def test_laws_on_odd_tables(spark, odd):
     rows = match_jobs.suggest_solution(spark, odd).collect()
     reports = spark.read.parquet(f"{odd}/bug_reports.parquet")
