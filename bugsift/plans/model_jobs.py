@@ -150,15 +150,16 @@ def fit_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_topics_online(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the five-topic model from successive batches of reports; the weight of every term in every topic.
 
-    The model is saved to ``model_dir``. Without scored terms there are no rows and no model.
+    The model is saved as a table in ``model_dir``/data, with one row of topic counts per term. Without scored terms there
+    are no rows and no model.
     """
     m = ReportModel(spark, tables_dir)
     vectors = durable(m.vectors)
     if vectors.isEmpty():
         return spark.createDataFrame([], "topic int, term string, weight double")
-    model = TP.fit_topics_online(vectors, m.topics)
-    model.save(model_dir or fresh_folder(spark, "online-topics"))
-    return TP.all_term_weights(model, m.vocabulary)
+    data = f"{model_dir or fresh_folder(spark, 'online-topics')}/data"
+    TP.fit_topics_online(vectors, m.topics).write.parquet(data)
+    return TP.all_term_weights(spark.read.parquet(data), m.vocabulary)
 
 
 def describe_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,3 +51,19 @@ def test_topics_are_fitted_from_vectors_made_once(spark):
     vectors = spark.range(20).select("id", F.lit(3).alias("size"), indices.alias("indices"), F.array(score, F.lit(2.0)).alias("values"))
     topics.fit_topics(vectors, 3, k=2, max_iter=2)
     assert made.value == 20
+
+
+def test_topics_fitted_online_are_a_table_that_parts_unrelated_terms(spark):
+    # Half of the reports hold terms 0 and 1, the others 2 and 3; no report holds term 4.
+    first = (F.col("id") % 2 * 2).cast("int")
+    scores = F.array(F.lit(1000.0), F.lit(100.0))
+    vectors = spark.range(40).select("id", F.lit(5).alias("size"), F.array(first, first + 1).alias("indices"), scores.alias("values"))
+    fitted = topics.fit_topics_online(vectors, k=2, max_iter=10)
+    counts = {r["term_id"]: np.array([r["topic_0"], r["topic_1"]]) for r in fitted.collect()}
+    assert sorted(counts) == [0, 1, 2, 3, 4]
+    main = {term: int(c.argmax()) for term, c in counts.items()}
+    assert main[0] == main[1] != main[2] == main[3]
+    assert all(counts[term].max() > 0.9 * counts[term].sum() for term in range(4))
+    # Batches draw about as many reports as there are, so the counts add up to about all scores.
+    assert 0.7 < sum(counts[term].sum() for term in range(4)) / (40 * 1100) < 1.3
+    assert 0 < counts[4].min() and np.isclose(*counts[4], rtol=0.01)
